@@ -1,8 +1,8 @@
 """The department x store x week panel: item-week sales joined to prices and rolled up.
 
-Plan shape (default mode): wide rows -> weekly cells (narrow) -> semi join to kept items
--> join to item prices on (store, item, week) -> one aggregate per panel cell -> broadcast join of
-the weekly calendar. The item-week grain is unique, so distinct item counts are plain counts.
+Plan shape (default mode): stored item-weeks -> semi join to kept items -> join to stored item
+prices on (store, item, week) -> one aggregate per panel cell -> broadcast join of the weekly
+calendar. The item-week grain is unique, so distinct item counts are plain counts.
 """
 
 from __future__ import annotations
@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfcast.functions.columns import clip_low, safe_div
 from shelfcast.operators.calendar import SNAP_STATES, weekly_calendar
-from shelfcast.operators.pricing import DEFAULT_THRESHOLD, DEFAULT_WINDOW, item_prices
-from shelfcast.operators.sales import DEFAULT_HISTORY_CUTOFF, full_history_items, weekly_cells
+from shelfcast.operators.sales import DEFAULT_HISTORY_CUTOFF, full_history_items
 
 PANEL_KEYS = ["dept_id", "cat_id", "store_id", "state_id", "week_start"]
 
@@ -128,23 +127,23 @@ def attach_calendar(cells: DataFrame, cal: DataFrame) -> DataFrame:
 
 
 def build_panel(
-    wide: DataFrame,
-    prices: DataFrame,
+    item_weeks: DataFrame,
+    priced: DataFrame,
     cal: DataFrame,
-    daymap: dict,
     cutoff: datetime.date = DEFAULT_HISTORY_CUTOFF,
-    threshold: float = DEFAULT_THRESHOLD,
-    window: int = DEFAULT_WINDOW,
-    fiscal_map: str = "one_per_week",
+    fanout: bool = False,
 ) -> DataFrame:
-    """The whole panel plan from the three raw tables, as one lazy DataFrame."""
-    keep = full_history_items(wide, daymap, cutoff).select("item_id")
-    weeks = weekly_cells(wide, daymap).join(keep, "item_id", "left_semi")
-    priced = item_prices(prices, cal, threshold, window, fiscal_map).select(
-        "store_id", "item_id", "week_start", "sell_price", "discount_depth", "is_promotion"
-    )
-    joined = weeks.join(priced, ["store_id", "item_id", "week_start"])
-    cells = rollup_panel(joined, fanout=(fiscal_map == "fanout"))
+    """The panel from item-week sales (weekly_cells) and item prices (item_prices).
+
+    Items without sales before `cutoff` in any store are left out in every store; item-weeks
+    without a price drop. The kept-item list is one row per item: AQE broadcasts it when its
+    measured size is small and falls back to a shuffled semi join otherwise.
+    """
+    keep = full_history_items(item_weeks, cutoff).select("item_id")
+    weeks = item_weeks.join(keep, "item_id", "left_semi")
+    p = priced.select("store_id", "item_id", "week_start", "sell_price", "discount_depth", "is_promotion")
+    joined = weeks.join(p, ["store_id", "item_id", "week_start"])
+    cells = rollup_panel(joined, fanout=fanout)
     return attach_calendar(cells, cal).select(*PANEL_COLUMNS)
 
 
@@ -163,10 +162,6 @@ def panel_sql(fiscal_map: str = "one_per_week") -> str:
     from shelfcast.operators.pricing import item_prices_sql
     from shelfcast.operators.sales import SALES_LONG_SQL
 
-    if fiscal_map == "one_per_week":
-        iw_join = "JOIN ip USING (store_id, item_id, week_start)"
-    else:
-        iw_join = "JOIN ip USING (store_id, item_id, week_start)"
     return f"""
 WITH cal AS ({ENRICHED_CALENDAR_SQL}),
 long AS ({SALES_LONG_SQL}),
@@ -179,7 +174,7 @@ iw AS (SELECT l.store_id, l.item_id, l.dept_id, l.cat_id, l.state_id, c.week_sta
 ip AS ({item_prices_sql(fiscal_map)}),
 j AS (SELECT iw.*, ip.sell_price, ip.discount_depth, ip.is_promotion,
              CASE WHEN iw.sales < 0 THEN 0.0 ELSE iw.sales END AS w
-      FROM iw {iw_join}),
+      FROM iw JOIN ip USING (store_id, item_id, week_start)),
 cells AS (SELECT dept_id, cat_id, store_id, state_id, week_start,
                  sum(sales) AS unit_sales, sum(sales * sell_price) AS revenue,
                  CAST(count(DISTINCT item_id) AS BIGINT) AS n_items_priced,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfcast.sources.tables import day_columns
@@ -31,79 +31,70 @@ def _matched_days(wide: DataFrame, daymap: dict) -> list[str]:
     return [c for c in day_columns(wide) if c in daymap]
 
 
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def unpivot_sales(wide: DataFrame, daymap: dict) -> DataFrame:
     """One row per wide row and day column with a calendar date: ids, d, date, sales (double).
 
     Zeros, negative values and NULL cells are kept; day columns without a date are left out.
+    The projection is handed to Spark as one SQL expression: building thousands of Column
+    objects one by one from Python costs far more than the job itself.
     """
-    cells = [
-        F.struct(
-            F.lit(d).alias("d"),
-            F.lit(daymap[d][0]).alias("date"),
-            F.col(d).cast("double").alias("sales"),
-        )
+    cells = ", ".join(
+        f"named_struct('d', '{d}', 'date', DATE'{daymap[d][0]}', 'sales', CAST({_q(d)} AS DOUBLE))"
         for d in _matched_days(wide, daymap)
-    ]
-    return wide.select(*ID_COLUMNS, F.inline(F.array(*cells)))
+    )
+    return wide.selectExpr(*ID_COLUMNS, f"inline(array({cells}))")
 
 
-def _null_aware_sum(cols: list[str]) -> Column:
-    """Sum of the cells, NULL cells adding nothing; NULL when every cell is NULL (SQL SUM)."""
-    return F.aggregate(
-        F.array(*[F.col(c).cast("double") for c in cols]),
-        F.lit(None).cast("double"),
-        lambda acc, x: F.when(x.isNull(), acc).otherwise(F.coalesce(acc, F.lit(0.0)) + x),
+def _week_struct(week: datetime.date, cols: list[str], daymap: dict) -> str:
+    total = " + ".join(f"coalesce({_q(c)}, 0)" for c in cols)
+    all_null = (
+        f"coalesce({', '.join(_q(c) for c in cols)}) IS NULL" if len(cols) > 1 else f"{_q(cols[0])} IS NULL"
+    )
+    first = " ".join(
+        f"WHEN {_q(c)} > 0 THEN DATE'{daymap[c][0]}'" for c in sorted(cols, key=lambda c: daymap[c][0])
+    )
+    return (
+        f"named_struct('week_start', DATE'{week}', "
+        f"'sales', CASE WHEN {all_null} THEN NULL ELSE CAST({total} AS DOUBLE) END, "
+        f"'n_days', CAST({len(cols)} AS BIGINT), 'first_sale', CASE {first} END)"
     )
 
 
 def weekly_cells(wide: DataFrame, daymap: dict) -> DataFrame:
-    """One row per wide row and week with a dated day column: ids, week_start, sales, n_days.
+    """One row per wide row and week with a dated day column.
 
-    sales sums the week's cells (negatives included, NULL cells adding nothing); n_days counts
-    the week's dated cells, NULL or not. With unique (item_id, store_id) rows this is already the
+    Columns: ids, week_start, sales (sum of the week's cells, negatives included, NULL cells
+    adding nothing, NULL if all are NULL), n_days (dated cells, NULL or not) and first_sale (the
+    week's earliest date with sales > 0). With unique (item_id, store_id) rows this is already the
     item-week table, with no shuffle.
     """
     by_week: dict[datetime.date, list[str]] = {}
     for d in _matched_days(wide, daymap):
         by_week.setdefault(daymap[d][1], []).append(d)
-    weeks = [
-        F.struct(
-            F.lit(w).alias("week_start"),
-            _null_aware_sum(cols).alias("sales"),
-            F.lit(len(cols)).cast("long").alias("n_days"),
-        )
-        for w, cols in sorted(by_week.items())
-    ]
-    return wide.select(*ID_COLUMNS, F.inline(F.array(*weeks)))
+    weeks = ", ".join(_week_struct(w, cols, daymap) for w, cols in sorted(by_week.items()))
+    return wide.selectExpr(*ID_COLUMNS, f"inline(array({weeks}))")
 
 
 def full_history_items(
-    wide: DataFrame, daymap: dict, cutoff: datetime.date = DEFAULT_HISTORY_CUTOFF
+    item_weeks: DataFrame, cutoff: datetime.date = DEFAULT_HISTORY_CUTOFF
 ) -> DataFrame:
     """Items that sold more than 0 in any store on a calendar day strictly before `cutoff`.
 
-    One row per such item: n_stores (distinct stores of the item in the file) and first_sale_date
-    (earliest date with sales > 0 in any store). Each wide row finds its own first sale among the
-    early columns in date order; a group-by over one small row per wide row finishes the job.
+    Input: weekly_cells. One row per such item: n_stores (distinct stores of the item) and
+    first_sale_date (earliest date with sales > 0 in any store). The earliest positive day of an
+    item is before the cutoff exactly when the item sold before the cutoff.
     """
-    early = sorted(
-        (daymap[d][0], d) for d in _matched_days(wide, daymap) if daymap[d][0] < cutoff
-    )
-    if early:
-        dates = F.array(*[F.lit(dt) for dt, _ in early])
-        flags = F.array(*[F.coalesce(F.col(d) > 0, F.lit(False)) for _, d in early])
-        pos = F.array_position(flags, True)
-        first = F.when(pos > 0, F.element_at(dates, pos.cast("int")))
-    else:
-        first = F.lit(None).cast("date")
-    per_row = wide.select("item_id", "store_id", first.alias("first_sale"))
     return (
-        per_row.groupBy("item_id")
+        item_weeks.groupBy("item_id")
         .agg(
             F.count_distinct("store_id").alias("n_stores"),
             F.min("first_sale").alias("first_sale_date"),
         )
-        .where(F.col("first_sale_date").isNotNull())
+        .where(F.col("first_sale_date") < F.lit(cutoff))
     )
 
 

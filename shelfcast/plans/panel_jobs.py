@@ -74,6 +74,21 @@ def ingest_prices(
     return inp.stored("item_prices", ["prices", "calendar"], params, build)
 
 
+def item_weeks(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly sales per wide row (item and store), stored: the only job that reads the wide file.
+
+    Summing days to weeks inside each row needs no shuffle; the row key is checked unique first.
+    """
+    inp = Inputs(spark, root)
+
+    def build():
+        sales.assert_unique(inp.sales_wide, ["id"], "sales file")
+        sales.assert_unique(inp.sales_wide, ["item_id", "store_id"], "sales file")
+        return sales.weekly_cells(inp.sales_wide, inp.daymap)
+
+    return inp.stored("item_weeks", ["sales_wide", "calendar"], {}, build)
+
+
 def build_weekly_panel(
     spark: SparkSession,
     root: str,
@@ -87,11 +102,9 @@ def build_weekly_panel(
     params = {"fiscal_map": fiscal_map, "cutoff": str(cutoff), "threshold": threshold, "window": window}
 
     def build():
-        sales.assert_unique(inp.sales_wide, ["id"], "sales file")
-        sales.assert_unique(inp.sales_wide, ["item_id", "store_id"], "sales file")
-        return panel_ops.build_panel(
-            inp.sales_wide, inp.prices, inp.calendar, inp.daymap, cutoff, threshold, window, fiscal_map
-        )
+        weeks = item_weeks(spark, root)
+        priced = ingest_prices(spark, root, threshold, window, fiscal_map)
+        return panel_ops.build_panel(weeks, priced, inp.calendar, cutoff, fanout=(fiscal_map == "fanout"))
 
     panel = inp.stored("panel", PANEL_READS, params, build)
     report = table_at(spark, f"panel_unknown_snap/{inp.fingerprint(PANEL_READS, params)}")
@@ -158,15 +171,12 @@ def split_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def full_history_items(spark: SparkSession, root: str) -> DataFrame:
-    inp = Inputs(spark, root)
-    return sales.full_history_items(inp.sales_wide, inp.daymap)
+    return sales.full_history_items(item_weeks(spark, root))
 
 
 def item_week_sales(spark: SparkSession, root: str) -> DataFrame:
     """Store-item-week sales of every item (no history filter) with the week's price if any."""
-    inp = Inputs(spark, root)
-    weeks = sales.weekly_cells(inp.sales_wide, inp.daymap)
-    return panel_ops.item_week_sales(weeks, ingest_prices(spark, root))
+    return panel_ops.item_week_sales(item_weeks(spark, root), ingest_prices(spark, root))
 
 
 def weekly_calendar(spark: SparkSession, root: str) -> DataFrame:
