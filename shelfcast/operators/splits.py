@@ -113,3 +113,25 @@ SELECT CAST(fold AS INTEGER) AS fold, week_start,
        CASE WHEN pos < start THEN 'train' ELSE 'validate' END AS role
 FROM x WHERE pos < start + t
 """
+
+
+def recent_window_sql(roles_query: str, weeks: int = DEFAULT_TUNING_WEEKS) -> str:
+    return f"""
+WITH t AS (SELECT * FROM ({roles_query}) WHERE role = 'train'),
+m AS (SELECT max(week_start) AS m FROM t)
+SELECT dept_id, store_id, week_start FROM t, m WHERE week_start > CAST(m.m - INTERVAL {7 * weeks} DAY AS DATE)
+"""
+
+
+def split_summary_sql(roles_query: str, folds_query: str) -> str:
+    return f"""
+WITH r AS ({roles_query}), f AS ({folds_query}),
+parts AS (SELECT dept_id, store_id, week_start, 'all' AS part, role FROM r
+          UNION ALL
+          SELECT r.dept_id, r.store_id, r.week_start, 'fold_' || CAST(f.fold AS VARCHAR) AS part, f.role
+          FROM r JOIN f USING (week_start) WHERE r.role = 'train')
+SELECT part, role, CAST(count(*) AS BIGINT) AS rows, min(week_start) AS first_week, max(week_start) AS last_week,
+       CAST(count(DISTINCT week_start) AS BIGINT) AS weeks,
+       CAST(count(DISTINCT (dept_id, store_id)) AS BIGINT) AS series
+FROM parts GROUP BY part, role
+"""

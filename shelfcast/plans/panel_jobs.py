@@ -49,7 +49,8 @@ def ingest_sales_wide(spark: SparkSession, root: str) -> DataFrame:
         sales.assert_unique(inp.sales_wide, ["id"], "sales file")
         return sales.unpivot_sales(inp.sales_wide, inp.daymap)
 
-    return inp.stored("sales_long", ["sales_wide", "calendar"], {}, build, partition_by=["store_id"])
+    stored = inp.stored("sales_long", ["sales_wide", "calendar"], {}, build, partition_by=["store_id"])
+    return stored.select(*sales.ID_COLUMNS, "d", "date", "sales")
 
 
 def ingest_prices(
