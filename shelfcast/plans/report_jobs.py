@@ -86,3 +86,39 @@ def yearly_overlay(spark: SparkSession, root: str) -> DataFrame:
 
 def snap_effect(spark: SparkSession, root: str, category: str = "FOODS") -> DataFrame:
     return profile.snap_effect(build_weekly_panel(spark, root), category)
+
+
+def rolling_origin_backtest(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.backtest import rolling_origin_backtest as backtest
+
+    return backtest(build_weekly_panel(spark, root))
+
+
+def item_promo_lift(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.backtest import item_promo_lift as lift
+    from shelfcast.plans.panel_jobs import full_history_items, item_week_sales
+
+    return lift(item_week_sales(spark, root), full_history_items(spark, root))
+
+
+def approx_price_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.approx import price_quantiles
+    from shelfcast.plans.inputs import Inputs
+    from shelfcast.plans.panel_jobs import item_weeks
+
+    depts = item_weeks(spark, root).select("item_id", "dept_id").distinct()
+    return price_quantiles(Inputs(spark, root).prices, depts)
+
+
+def approx_item_sales_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.approx import item_sales_quantiles
+    from shelfcast.plans.panel_jobs import ingest_sales_wide
+
+    return item_sales_quantiles(ingest_sales_wide(spark, root))
+
+
+def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
+    from shelfcast.operators.approx import distinct_sellers
+    from shelfcast.plans.panel_jobs import ingest_sales_wide
+
+    return distinct_sellers(ingest_sales_wide(spark, root))
