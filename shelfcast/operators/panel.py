@@ -132,6 +132,7 @@ def build_panel(
     cal: DataFrame,
     cutoff: datetime.date = DEFAULT_HISTORY_CUTOFF,
     fanout: bool = False,
+    keep: DataFrame | None = None,
 ) -> DataFrame:
     """The panel from item-week sales (weekly_cells) and item prices (item_prices).
 
@@ -139,7 +140,8 @@ def build_panel(
     without a price drop. The kept-item list is one row per item: AQE broadcasts it when its
     measured size is small and falls back to a shuffled semi join otherwise.
     """
-    keep = full_history_items(item_weeks, cutoff).select("item_id")
+    if keep is None:
+        keep = full_history_items(item_weeks, cutoff).select("item_id")
     weeks = item_weeks.join(keep, "item_id", "left_semi")
     p = priced.select("store_id", "item_id", "week_start", "sell_price", "discount_depth", "is_promotion")
     joined = weeks.join(p, ["store_id", "item_id", "week_start"])
@@ -156,7 +158,7 @@ def unknown_snap_series(panel: DataFrame) -> DataFrame:
     )
 
 
-def panel_sql(fiscal_map: str = "one_per_week") -> str:
+def panel_sql(fiscal_map: str = "one_per_week", long_sql: str | None = None) -> str:
     """DuckDB SQL of the panel over the `sales_wide`, `prices` and `calendar` views."""
     from shelfcast.operators.calendar import ENRICHED_CALENDAR_SQL, WEEKLY_CALENDAR_SQL
     from shelfcast.operators.pricing import item_prices_sql
@@ -164,7 +166,7 @@ def panel_sql(fiscal_map: str = "one_per_week") -> str:
 
     return f"""
 WITH cal AS ({ENRICHED_CALENDAR_SQL}),
-long AS ({SALES_LONG_SQL}),
+long AS ({long_sql or SALES_LONG_SQL}),
 keep AS (SELECT DISTINCT item_id FROM long WHERE sales > 0 AND date < DATE '2013-01-01'),
 iw AS (SELECT l.store_id, l.item_id, l.dept_id, l.cat_id, l.state_id, c.week_start,
               sum(l.sales) AS sales
