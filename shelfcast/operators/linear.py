@@ -60,22 +60,47 @@ def _partials(p: int, pairs, weight: str | None):
                 g = (zk * w[m][:, None]).T @ zk if w is not None else zk.T @ zk
                 acc[int(k)] = acc.get(int(k), 0) + g
         for k, g in acc.items():
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "block": pa.array([k] * g.shape[0], pa.int32()),
-                    "i": pa.array(np.arange(g.shape[0], dtype=np.int32)),
-                    "row": pa.array([r.tobytes() for r in np.ascontiguousarray(g)], pa.binary()),
-                }
-            )
+            yield chunked(k, g)
 
     return run
 
 
+# Rows of a Gram travel and are summed in chunks of this many matrix rows: few enough groups
+# for the grouped sum, small enough that one group never holds a large share of the matrix.
+CHUNK_ROWS = 64
+
+
+def chunked(key: int, g: np.ndarray) -> pa.RecordBatch:
+    """One record per chunk of CHUNK_ROWS matrix rows: (key, first row index, raw bytes)."""
+    g = np.ascontiguousarray(g)
+    starts = list(range(0, g.shape[0], CHUNK_ROWS))
+    return pa.RecordBatch.from_pydict(
+        {
+            "block": pa.array([key] * len(starts), pa.int32()),
+            "i": pa.array(starts, pa.int32()),
+            "row": pa.array([g[s : s + CHUNK_ROWS].tobytes() for s in starts], pa.binary()),
+        }
+    )
+
+
 def _sum_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     total = np.sum(np.stack([np.frombuffer(b, dtype=np.float64) for b in pdf["row"]]), axis=0)
     return pd.DataFrame({"block": [pdf["block"].iloc[0]], "i": [pdf["i"].iloc[0]], "row": [total.tobytes()]})
 
 
+def assemble(frame_rows) -> dict[int, np.ndarray]:
+    """{key: matrix} from summed chunk records (key, first row, bytes) of square matrices."""
+    parts: dict[int, dict[int, np.ndarray]] = {}
+    for r in frame_rows:
+        parts.setdefault(r[0], {})[r[1]] = np.frombuffer(bytes(r[2]), dtype=np.float64)
+    out = {}
+    for k, chunks in parts.items():
+        flat = np.concatenate([chunks[s] for s in sorted(chunks)])
+        q = int(round(np.sqrt(flat.size)))
+        out[k] = flat.reshape(q, q)
+    return out
+
+
 def block_grams_frame(
     rows: DataFrame, p: int, pairs: list[tuple[int, int]] | None = None, weight: str | None = None
 ) -> DataFrame:
@@ -90,10 +115,7 @@ def block_grams_frame(
 
 
 def collect_grams(frame: DataFrame) -> dict[int, np.ndarray]:
-    out: dict[int, dict[int, list]] = {}
-    for r in frame.collect():
-        out.setdefault(r["block"], {})[r["i"]] = np.frombuffer(bytes(r["row"]), dtype=np.float64)
-    return {b: np.array([rs[i] for i in range(len(rs))]) for b, rs in out.items()}
+    return assemble((r["block"], r["i"], r["row"]) for r in frame.collect())
 
 
 def block_grams(

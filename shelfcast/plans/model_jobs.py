@@ -85,7 +85,9 @@ def _train_blocks(spark: SparkSession, root: str, d: design_ops.Design, recent:
     if recent:
         train = splits.recent_window(train)
     rows = d.project(train, KEYS + [TARGET]).withColumnRenamed(TARGET, "y")
-    return linear.fold_blocks(rows, splits.week_positions(train), N_SPLITS)
+    blocks = linear.fold_blocks(rows, splits.week_positions(train), N_SPLITS)
+    # The Gram pass is compute-bound: spread its rows over every core of the cluster.
+    return blocks.repartition(spark.sparkContext.defaultParallelism)
 
 
 def full_grams(spark: SparkSession, root: str) -> dict[int, np.ndarray]:
