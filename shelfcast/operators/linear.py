@@ -11,6 +11,7 @@ block, a size set by the feature count, never by the number of rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -118,6 +119,21 @@ def collect_grams(frame: DataFrame) -> dict[int, np.ndarray]:
     return assemble((r["block"], r["i"], r["row"]) for r in frame.collect())
 
 
+def collect_sub_grams(frame: DataFrame, size: int, idx: list[int]) -> dict[int, np.ndarray]:
+    """{block: G[idx][:, idx]} reading only the stored chunks that hold the needed rows."""
+    starts = sorted({(i // CHUNK_ROWS) * CHUNK_ROWS for i in idx})
+    rows = frame.where(F.col("i").isin(starts)).collect()
+    parts: dict[int, dict[int, np.ndarray]] = {}
+    for r in rows:
+        chunk = np.frombuffer(bytes(r["row"]), dtype=np.float64).reshape(-1, size)
+        parts.setdefault(r["block"], {})[r["i"]] = chunk
+    out = {}
+    for b, chunks in parts.items():
+        sel = np.array([chunks[(i // CHUNK_ROWS) * CHUNK_ROWS][i % CHUNK_ROWS] for i in idx])
+        out[b] = sel[:, idx]
+    return out
+
+
 def block_grams(
     rows: DataFrame, p: int, pairs: list[tuple[int, int]] | None = None, weight: str | None = None
 ) -> dict[int, np.ndarray]:
@@ -170,34 +186,79 @@ def lasso_objective(g: np.ndarray, fit: Fit, alpha: float) -> float:
     return sse(g, fit) / (2 * g[0, 0]) + alpha * float(np.abs(fit.coef).sum())
 
 
-def solve_lasso(g: np.ndarray, alpha: float, tol: float = 1e-13, max_sweeps: int = 200_000) -> Fit:
-    """argmin ||y - b - Xw||^2 / (2n) + alpha ||w||_1 by cyclic coordinate descent on the Gram."""
+def _lasso_primal(cxx, cxy, yy, w, alpha) -> float:
+    return 0.5 * (yy - 2 * cxy @ w + w @ cxx @ w) + alpha * np.abs(w).sum()
+
+
+def _lasso_gap(cxx, cxy, yy, w, alpha) -> float:
+    """Duality gap of the centred lasso, per row: an upper bound on primal - minimum."""
+    rr = max(yy - 2 * cxy @ w + w @ cxx @ w, 0.0)  # ||r||^2 / n
+    xr = np.abs(cxy - cxx @ w).max(initial=0.0)  # ||X'r||_inf / n
+    scale = min(1.0, alpha / xr) if xr > 0 else 1.0
+    ry = yy - cxy @ w  # r'y / n
+    dual = scale * ry - 0.5 * scale * scale * rr
+    return 0.5 * rr + alpha * np.abs(w).sum() - dual
+
+
+def solve_lasso(
+    g: np.ndarray,
+    alpha: float,
+    tol: float = 1e-13,
+    max_sweeps: int = 200_000,
+    start: np.ndarray | None = None,
+    gap_tol: float = 1e-9,
+) -> Fit:
+    """argmin ||y - b - Xw||^2 / (2n) + alpha ||w||_1 by cyclic coordinate descent on the Gram.
+
+    Stops when the duality gap certifies the objective within `gap_tol` (relative) of its
+    minimum, or the coefficients stop moving. `start` warm-starts the slopes.
+    """
     a, c, _, n = _parts(g)
     mx = a[0, 1:] / n
     my = c[0] / n
     cxx = a[1:, 1:] / n - np.outer(mx, mx)
     cxy = c[1:] / n - mx * my
     p = len(cxy)
-    w = np.zeros(p)
+    w = np.zeros(p) if start is None else np.array(start, dtype=float)
     diag = np.diag(cxx).copy()
-    grad = cxy.copy()  # cxy - cxx @ w, kept up to date
+    grad = cxy - cxx @ w  # kept up to date
+    yy = g[-1, -1] / n - my * my  # variance of y
+    diag_l = diag.tolist()
+    cols = [np.ascontiguousarray(cxx[:, j]) for j in range(p)]
     for _ in range(max_sweeps):
         biggest = 0.0
         for j in range(p):
-            if diag[j] <= 1e-300:
+            dj = diag_l[j]
+            if dj <= 1e-300:
                 continue
-            rho = grad[j] + diag[j] * w[j]
-            new = np.sign(rho) * max(abs(rho) - alpha, 0.0) / diag[j]
-            d = new - w[j]
+            wj = float(w[j])
+            rho = float(grad[j]) + dj * wj
+            mag = abs(rho) - alpha
+            new = math.copysign(mag / dj, rho) if mag > 0.0 else 0.0
+            d = new - wj
             if d != 0.0:
-                grad -= cxx[:, j] * d
+                grad -= cols[j] * d
                 w[j] = new
-                biggest = max(biggest, abs(d))
+                if abs(d) > biggest:
+                    biggest = abs(d)
         if biggest < tol:
             break
+        if _lasso_gap(cxx, cxy, yy, w, alpha) <= gap_tol * max(_lasso_primal(cxx, cxy, yy, w, alpha), 1e-300):
+            break
     return Fit(float(my - mx @ w), w)
 
 
+def lasso_path(g: np.ndarray, alphas: list[float], tol: float = 1e-13) -> dict[float, Fit]:
+    """Lasso fits for every penalty, largest first, each warm-started from the previous one."""
+    out: dict[float, Fit] = {}
+    start = None
+    for a in sorted(set(alphas), reverse=True):
+        fit = solve_lasso(g, a, tol=tol, start=start)
+        out[a] = fit
+        start = fit.coef
+    return out
+
+
 def sse(g: np.ndarray, fit: Fit) -> float:
     a, c, yy, _ = _parts(g)
     w = fit.weights()

@@ -8,6 +8,7 @@ reports on coefficients reuse them instead of refitting.
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 import numpy as np
@@ -90,7 +91,10 @@ def _train_blocks(spark: SparkSession, root: str, d: design_ops.Design, recent:
     return blocks.repartition(spark.sparkContext.defaultParallelism)
 
 
-def full_grams(spark: SparkSession, root: str) -> dict[int, np.ndarray]:
+_GRAM_CACHE: dict[tuple, dict[int, np.ndarray]] = {}
+
+
+def full_grams_table(spark: SparkSession, root: str) -> DataFrame:
     """Stored block Grams of the training design with every degree-2 term.
 
     Every linear model's Gram is a sub-matrix of this one, so a single pass over the training rows
@@ -103,8 +107,7 @@ def full_grams(spark: SparkSession, root: str) -> dict[int, np.ndarray]:
     def build():
         return linear.block_grams_frame(_train_blocks(spark, root, d), p, linear.with_pairs(p, "full"))
 
-    stored = inp.stored("grams", PANEL_READS, {"poly": "full", "splits": N_SPLITS}, build)
-    return linear.collect_grams(stored)
+    return inp.stored("grams", PANEL_READS, {"poly": "full", "splits": N_SPLITS}, build)
 
 
 def term_index(p: int, poly: str | None) -> list[int]:
@@ -117,10 +120,19 @@ def term_index(p: int, poly: str | None) -> list[int]:
 
 
 def grams(spark: SparkSession, root: str, poly: str | None = None) -> dict[int, np.ndarray]:
-    """Block Grams of a design variant (poly: None, 'interaction_only' or 'full')."""
-    g = full_grams(spark, root)
-    idx = term_index(len(fitted_design(spark, root).names()), poly)
-    return {b: linear.sub_gram(m, idx) for b, m in g.items()}
+    """Block Grams of a design variant (poly: None, 'interaction_only' or 'full').
+
+    Only the stored chunks holding the variant's rows are read; results are kept for the session.
+    """
+    table = full_grams_table(spark, root)
+    p = len(fitted_design(spark, root).names())
+    terms = term_index(p, poly)
+    size = p + len(design_ops.poly_pairs(p, False)) + 2
+    key = (table.inputFiles()[0] if table.inputFiles() else root, poly)
+    if key not in _GRAM_CACHE:
+        idx = [0] + [t + 1 for t in terms] + [size - 1]
+        _GRAM_CACHE[key] = linear.collect_sub_grams(table, size, idx)
+    return _GRAM_CACHE[key]
 
 
 def _fit_records(model: str, candidates: list[dict], grams_of, solver) -> list[tuple]:
@@ -153,7 +165,16 @@ def _fit_records(model: str, candidates: list[dict], grams_of, solver) -> list[t
 
 def _solver(model: str):
     if model == "lasso":
-        return lambda g, pr: linear.solve_lasso(g, pr["alpha"])
+        # Fits along the penalty path share warm starts; one path per training Gram.
+        paths: dict[str, dict[float, linear.Fit]] = {}
+
+        def solve(g, pr):
+            key = hashlib.sha1(np.ascontiguousarray(g).tobytes()).hexdigest()
+            if key not in paths:
+                paths[key] = linear.lasso_path(g, LASSO_GRID)
+            return paths[key][pr["alpha"]]
+
+        return solve
     return lambda g, pr: linear.solve_ridge(g, pr.get("alpha", 0.0))
 
 
