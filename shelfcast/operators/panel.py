@@ -214,3 +214,9 @@ SELECT iw.store_id, iw.item_id, iw.dept_id, iw.week_start, iw.sales, iw.n_days,
        ip.sell_price, ip.discount_depth, ip.is_promotion, iw.sales * ip.sell_price AS revenue
 FROM iw LEFT JOIN ip USING (store_id, item_id, week_start)
 """
+
+UNKNOWN_SNAP_SQL = """
+WITH panel AS ({panel})
+SELECT dept_id, store_id, state_id, CAST(count(*) AS BIGINT) AS weeks FROM panel
+WHERE state_id NOT IN ('CA', 'TX', 'WI') GROUP BY 1, 2, 3
+"""

@@ -183,3 +183,13 @@ SELECT CAST(count(*) AS BIGINT) AS rows,
        (SELECT avg(is_promotion) FROM ip) AS promo_share
 FROM prices
 """
+
+PRICE_QUALITY_SQL = """
+WITH k AS (SELECT store_id, item_id, wm_yr_wk, count(*) AS n, count(DISTINCT sell_price) AS n_prices,
+                  count(*) FILTER (WHERE sell_price IS NULL) AS n_null FROM prices GROUP BY 1, 2, 3)
+SELECT CAST(sum(n) AS BIGINT) AS rows,
+       CAST(sum(n) - (SELECT count(*) FROM (SELECT DISTINCT * FROM prices)) AS BIGINT) AS repeated_rows,
+       CAST(sum(n_null) AS BIGINT) AS null_prices,
+       CAST(count(*) FILTER (WHERE n_prices > 1) AS BIGINT) AS conflicting_keys
+FROM k
+"""

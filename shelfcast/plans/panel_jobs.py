@@ -191,3 +191,13 @@ def calendar_profile(spark: SparkSession, root: str) -> DataFrame:
 def price_profile(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     return pricing.price_profile(inp.prices, ingest_prices(spark, root))
+
+
+def price_quality(spark: SparkSession, root: str) -> DataFrame:
+    """One row counting price rows as given, exact repeats, NULL prices and conflicting keys."""
+    return pricing.price_quality(Inputs(spark, root).prices)
+
+
+def unknown_snap_series(spark: SparkSession, root: str) -> DataFrame:
+    """Panel series whose state has no aid-issuance column, with their number of weeks."""
+    return panel_ops.unknown_snap_series(build_weekly_panel(spark, root))
