@@ -66,16 +66,18 @@ def fiscal_week_map(cal: DataFrame, fiscal_map: str = "one_per_week") -> DataFra
     return e.select("wm_yr_wk", "week_start").distinct()
 
 
-def _median_of_previous(w: Window, window: int, price: Column) -> Column:
-    """Median of up to `window` previous prices (midpoint of the middle two when even)."""
-    prev = F.filter(
-        F.array(*[F.lag(price, k).over(w) for k in range(1, window + 1)]), lambda x: x.isNotNull()
-    )
-    srt = F.array_sort(prev)
+def _previous_sorted(w: Window, window: int, price: Column) -> Column:
+    """The up to `window` previous prices, NULLs removed, in ascending order."""
+    prev = F.filter(F.array(*[F.lag(price, k).over(w) for k in range(1, window + 1)]), lambda x: x.isNotNull())
+    return F.array_sort(prev)
+
+
+def _median_of_sorted(srt: Column, own: Column) -> Column:
+    """Median of a sorted array (midpoint of the middle two when even); `own` when it is empty."""
     n = F.size(srt)
     odd = F.element_at(srt, ((n + 1) / 2).cast("int"))
     even = (F.element_at(srt, (n / 2).cast("int")) + F.element_at(srt, (n / 2 + 1).cast("int"))) / 2
-    return F.when(n == 0, price).when(n % 2 == 1, odd).otherwise(even)
+    return F.when(n == 0, own).when(n % 2 == 1, odd).otherwise(even)
 
 
 def item_prices(
@@ -94,10 +96,11 @@ def item_prices(
     placed = clean_prices(prices).join(fmap, "wm_yr_wk")
     order = ["week_start"] if fiscal_map == "one_per_week" else ["week_start", "wm_yr_wk"]
     w = Window.partitionBy("store_id", "item_id").orderBy(*order)
-    regular = _median_of_previous(w, window, F.col("sell_price"))
     depth = clip_low(safe_div(F.col("regular_price") - F.col("sell_price"), F.col("regular_price")))
+    # The sorted lags are one column, so the window computes each lag once and the median reads it.
     return (
-        placed.withColumn("regular_price", regular)
+        placed.withColumn("_prev", _previous_sorted(w, window, F.col("sell_price")))
+        .withColumn("regular_price", _median_of_sorted(F.col("_prev"), F.col("sell_price")))
         .withColumn("discount_depth", depth)
         .select(
             "store_id",

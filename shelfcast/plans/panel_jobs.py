@@ -20,6 +20,7 @@ from shelfcast.operators import panel as panel_ops
 from shelfcast.operators import pricing, sales, splits
 from shelfcast.plans.inputs import Inputs
 from shelfcast.sources.store import table_at
+from shelfcast.sources.tables import spread
 
 log = logging.getLogger("shelfcast")
 
@@ -47,7 +48,7 @@ def ingest_sales_wide(spark: SparkSession, root: str) -> DataFrame:
 
     def build():
         sales.assert_unique(inp.sales_wide, ["id"], "sales file")
-        return sales.unpivot_sales(inp.sales_wide, inp.daymap)
+        return sales.unpivot_sales(spread(inp.sales_wide), inp.daymap)
 
     stored = inp.stored("sales_long", ["sales_wide", "calendar"], {}, build, partition_by=["store_id"])
     return stored.select(*sales.ID_COLUMNS, "d", "date", "sales")
@@ -85,7 +86,7 @@ def item_weeks(spark: SparkSession, root: str) -> DataFrame:
     def build():
         sales.assert_unique(inp.sales_wide, ["id"], "sales file")
         sales.assert_unique(inp.sales_wide, ["item_id", "store_id"], "sales file")
-        return sales.weekly_cells(inp.sales_wide, inp.daymap)
+        return sales.weekly_cells(spread(inp.sales_wide), inp.daymap)
 
     return inp.stored("item_weeks", ["sales_wide", "calendar"], {}, build)
 

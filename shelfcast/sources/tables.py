@@ -159,3 +159,16 @@ def read_sales_wide(spark: SparkSession, root: str) -> DataFrame:
 def day_columns(df: DataFrame) -> list[str]:
     """Day columns of a wide sales frame, found by their `d_` prefix, in file order."""
     return [c for c in df.columns if c.startswith("d_")]
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over the cluster when the input has fewer partitions than cores.
+
+    Small inputs stored as one or two row groups would otherwise run CPU-heavy projections in one
+    or two tasks. Large inputs already have more splits than cores and are returned unchanged, so
+    this never adds a shuffle at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
