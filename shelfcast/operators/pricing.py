@@ -55,7 +55,7 @@ def fiscal_week_map(cal: DataFrame, fiscal_map: str = "one_per_week") -> DataFra
 
     one_per_week: each week_start takes the smallest fiscal week among its days.
     fanout: every distinct pair of the calendar, so a fiscal week touching two Tuesday weeks
-    lands in both (the original analysis's behaviour, which double counts).
+    lands in both (the legacy behaviour, which double counts).
     The result is bounded by the calendar's size, so it is broadcast.
     """
     if fiscal_map not in FISCAL_MAPS:

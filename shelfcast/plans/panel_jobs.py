@@ -120,7 +120,7 @@ def build_weekly_panel(
 
 
 def build_weekly_panel_fanout(spark: SparkSession, root: str) -> DataFrame:
-    """The panel as the original analysis built it: fiscal weeks fan out to every Tuesday week."""
+    """The legacy panel: each fiscal week fans out to every Tuesday week it touches, counting sales twice."""
     return build_weekly_panel(spark, root, fiscal_map="fanout")
 
 
