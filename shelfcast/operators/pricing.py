@@ -31,23 +31,26 @@ def clean_prices(prices: DataFrame) -> DataFrame:
 
 def price_quality(prices: DataFrame) -> DataFrame:
     """One row: rows, repeated rows, NULL prices and store-item-weeks with conflicting prices."""
-    keyed = prices.groupBy("store_id", "item_id", "wm_yr_wk").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.count_distinct("sell_price").alias("n_prices"),
-        F.count_if(F.col("sell_price").isNull()).alias("n_null"),
-    )
-    distinct_rows = prices.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    counts = keyed.agg(
+    keyed = _per_key(prices)
+    return keyed.agg(
         F.sum("n").alias("rows"),
+        (F.sum("n") - F.sum("distinct_rows")).alias("repeated_rows"),
         F.sum("n_null").alias("null_prices"),
         F.count_if(F.col("n_prices") > 1).alias("conflicting_keys"),
     )
-    return join_one_row(counts, distinct_rows).select(
-        "rows",
-        (F.col("rows") - F.col("distinct_rows")).alias("repeated_rows"),
-        "null_prices",
-        "conflicting_keys",
-    )
+
+
+def _per_key(prices: DataFrame) -> DataFrame:
+    """Per store, item and fiscal week: rows, distinct prices, NULL prices and distinct rows.
+
+    Rows of one key differ only in their price, so its distinct rows are its distinct non-NULL
+    prices plus one if any price is NULL; exact repeats need no separate distinct pass.
+    """
+    return prices.groupBy("store_id", "item_id", "wm_yr_wk").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_distinct("sell_price").alias("n_prices"),
+        F.count_if(F.col("sell_price").isNull()).alias("n_null"),
+    ).withColumn("distinct_rows", F.col("n_prices") + (F.col("n_null") > 0).cast("long"))
 
 
 def fiscal_week_map(cal: DataFrame, fiscal_map: str = "one_per_week") -> DataFrame:
@@ -130,7 +133,7 @@ def price_profile(prices: DataFrame, priced: DataFrame) -> DataFrame:
         F.max(p).alias("max_price"),
         F.percentile(p, 0.5).alias("median_price"),
     )
-    distinct_rows = prices.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
+    distinct_rows = _per_key(prices).agg(F.sum("distinct_rows").alias("distinct_rows"))
     share = priced.agg(F.avg("is_promotion").cast("double").alias("promo_share"))
     return join_one_row(join_one_row(raw, distinct_rows), share).select(
         "rows",

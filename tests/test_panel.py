@@ -42,3 +42,10 @@ def test_item_week_sales(spark, sf001):
         duck(sf001, item_week_sales_sql()),
         ["store_id", "item_id", "week_start"],
     )
+
+
+def test_odd_tables_prices_and_panel(spark, odd):
+    """The odd tables carry NULL prices and cells, repeated rows and repeated keys."""
+    assert_same(jobs.ingest_prices(spark, odd), duck(odd, item_prices_sql()), ["store_id", "item_id", "week_start"])
+    assert_same(jobs.build_weekly_panel(spark, odd), duck(odd, panel_sql()), ["dept_id", "store_id", "week_start"])
+    assert_same(jobs.price_profile(spark, odd), duck(odd, PRICE_PROFILE_SQL), ["rows"])
