@@ -108,3 +108,25 @@ def test_prediction_upsert_example(spark):
     merged = store.merge_predictions(spark.createDataFrame(old, schema), spark.createDataFrame(new, schema))
     wide = store.wide_predictions(merged, ["ols", "ridge", "lasso"]).first()
     assert (wide.pred_log_ols, wide.pred_log_ridge, wide.pred_log_lasso) == (9.0, 2.0, 3.0)
+
+
+@pytest.mark.parametrize("fiscal_map, expected", [("one_per_week", [3, 7, 4]), ("fanout", [3, 14, 4])])
+def test_fanout_example(spark, fiscal_map, expected):
+    from shelfcast.operators import calendar as cal_ops
+    from shelfcast.operators import sales
+
+    start = D(2011, 1, 29)  # a Saturday: two fiscal weeks of 7 days
+    cal = spark.createDataFrame(
+        [(start + dt.timedelta(days=i), 1 + i // 7, f"d_{i + 1}", None, None, 0, 0, 0) for i in range(14)],
+        "date date, wm_yr_wk int, d string, event_name_1 string, event_name_2 string, snap_CA int, snap_TX int, snap_WI int",
+    )
+    cols = ["id string", "item_id string", "dept_id string", "cat_id string", "store_id string", "state_id string"]
+    wide = spark.createDataFrame(
+        [("I_S", "I", "D", "C", "S", "CA") + tuple([1] * 14)], ", ".join(cols + [f"d_{i + 1} int" for i in range(14)])
+    )
+    prices = spark.createDataFrame([("S", "I", 1, 2.0), ("S", "I", 2, 2.0)], "store_id string, item_id string, wm_yr_wk int, sell_price double")
+    weeks = sales.weekly_cells(wide, cal_ops.day_week_map(cal))
+    priced = pricing.item_prices(prices, cal, fiscal_map=fiscal_map)
+    got = panel.build_panel(weeks, priced, cal, fanout=(fiscal_map == "fanout")).orderBy("week_start").collect()
+    assert [r.unit_sales for r in got] == expected
+    assert all(r.n_items_priced == 1 for r in got)
