@@ -50,7 +50,8 @@ def duplicate_groups(docs: DataFrame, carry: list[str] | None = None) -> DataFra
         "radix-heads",
     )
     level = saved(
-        rows.join(shared, ["size", "digit"], "left")
+        # always by shuffle: what moves then grows with the documents, whatever the number of groups
+        rows.join(shared.hint("merge"), ["size", "digit"], "left")
         .withColumn("body", body)
         .select(
             F.monotonically_increasing_id().alias("row_id"),

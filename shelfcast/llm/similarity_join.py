@@ -28,8 +28,11 @@ SHINGLE_WORDS = 5
 PERCENT = 75
 #: Lists up to this length are compared in full at once.
 SHORT_LIST = 8
-#: Hash buckets that estimate how often a shingle occurs; the estimate affects speed, not results.
-COUNT_BITS = 18
+#: Hash buckets, per document and at most, that estimate how often a shingle occurs; the estimate
+#: affects speed, not results.
+COUNTS_PER_DOCUMENT, MOST_COUNT_BITS = 16, 24
+#: Buckets that travel in one row.
+COUNT_CHUNK = 1 << 15
 #: Hash buckets that tell which sets were met in the index; more sets than buckets cost time, not results.
 MEMBER_BITS = 22
 #: Partners of one set that a task compares.
@@ -104,15 +107,45 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
                 yield key, codes
 
 
-def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << COUNT_BITS, np.int64)
-    for _, codes in _texts(batches):
-        np.add.at(counts, _bucket(codes, COUNT_BITS), 1)
-    at = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["bucket", "n"])
+def _frequencies(bits: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << bits, np.uint16)
+        for _, codes in _texts(batches):
+            at = _bucket(codes, bits)
+            counts[at] += counts[at] < 65535
+        for i, chunk in enumerate(counts.reshape(-1, COUNT_CHUNK)):
+            yield pa.RecordBatch.from_arrays([pa.array([i]), pa.array([chunk.tobytes()])], ["chunk", "counts"])
+
+    return run
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the chunks, which come sorted by number."""
+    number, total = None, np.zeros(COUNT_CHUNK, np.uint32)
+    for batch in batches:
+        for i, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+            if i != number and number is not None:
+                yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([total.tobytes()])], ["chunk", "counts"])
+                total[:] = 0
+            number = i
+            total += np.frombuffer(counts.as_buffer(), np.uint16)
+    if number is not None:
+        yield pa.RecordBatch.from_arrays([pa.array([number]), pa.array([total.tobytes()])], ["chunk", "counts"])
+
+
+def shingle_counts(texts: DataFrame, documents: int) -> np.ndarray:
+    """How often shingles of each hash bucket occur, over all texts: a table of at most 64 MB."""
+    bits = min(MOST_COUNT_BITS, max(COUNT_CHUNK.bit_length() - 1, (COUNTS_PER_DOCUMENT * documents).bit_length()))
+    parts = texts.mapInArrow(_frequencies(bits), "chunk long, counts binary").repartition("chunk").sortWithinPartitions("chunk")
+    counts = np.zeros((1 << bits) // COUNT_CHUNK * COUNT_CHUNK, np.uint32).reshape(-1, COUNT_CHUNK)
+    for row in parts.mapInArrow(_add_up, "chunk long, counts binary").toLocalIterator():
+        counts[row["chunk"]] = np.frombuffer(row["counts"], np.uint32)
+    return counts.ravel()
 
 
 def _index(counts: np.ndarray):
+    bits = len(counts).bit_length() - 1
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: list[tuple] = []
         held = 0
@@ -126,7 +159,7 @@ def _index(counts: np.ndarray):
 
         for key, codes in _texts(batches):
             first = len(codes) - -(-PERCENT * len(codes) // 100) + 1
-            order = np.lexsort((codes, counts[_bucket(codes, COUNT_BITS)]))[:first]
+            order = np.lexsort((codes, counts[_bucket(codes, bits)]))[:first]
             rows.append((codes[order], key, len(codes), len(order)))
             held += len(order)
             if held > 100_000:
@@ -238,13 +271,17 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in linked], pa.int64()) for i in (0, 1)], ["a", "b"])
 
 
-def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose sets are similar enough, each set of a hub's partners compared where the hub's is."""
+    met = pairs.select("a").unionAll(pairs.select("b")).select(F.pmod("a", F.lit(1 << MEMBER_BITS)).alias("bucket")).distinct().toPandas()
+    buckets = np.zeros(1 << MEMBER_BITS, bool)
+    buckets[met["bucket"].to_numpy(int)] = True
+    sets = saved(texts.mapInArrow(_members(buckets), "member long, codes binary").dropDuplicates(["member"]), "candidate-sets")
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).alias("parts"))
     hubs = parts.join(sets, parts["a"] == sets["member"]).select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(None).cast("long").alias("b"), "codes")
     partners = pairs.join(parts, "a").join(sets, F.col("b") == sets["member"]).select("a", F.pmod(F.xxhash64("b"), "parts").alias("part"), "b", "codes")
     rows = hubs.unionAll(partners).repartition("a", "part").sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
-    return rows.mapInArrow(_compare, "a long, b long")
+    return saved(rows.mapInArrow(_compare, "a long, b long"), "links")
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -260,28 +297,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         map_text(docs.select("doc_id", F.xxhash64("text").alias("text_key"), "text"), ["doc_id", "text_key"], "n_shingles long, member long", _describe), "shingle-sets"
     )
     texts = docs.select("text")
-    table = texts.mapInArrow(_frequencies, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << COUNT_BITS, np.int64)
-    counts[table["bucket"].to_numpy(int)] = table["n"].to_numpy(int)
-
+    counts = shingle_counts(texts, rows.count())
     index = texts.mapInArrow(_index(counts), "shingle long, member long, size int, place int")
     lists = index.repartition("shingle").sortWithinPartitions("shingle", "place", "size", "member")
     found = saved(lists.mapInArrow(_first_pairs, _PAIRS), "first-pairs")
     pairs, entries = found.where("b is not null").select("a", "b").distinct(), found.where("b is null").drop("b")
 
-    met = pairs.select("a").unionAll(pairs.select("b")).unionAll(entries.select("a")).select(F.pmod("a", F.lit(1 << MEMBER_BITS)).alias("bucket")).distinct().toPandas()
-    buckets = np.zeros(1 << MEMBER_BITS, bool)
-    buckets[met["bucket"].to_numpy(int)] = True
-    sets = saved(texts.mapInArrow(_members(buckets), "member long, codes binary").dropDuplicates(["member"]), "candidate-sets")
-
-    links = saved(_links(pairs, sets), "links")
+    links = _links(pairs, texts)
     groups = saved(components(links), "groups")
     placed = entries.join(groups, entries["a"] == groups["node"], "left").select("shingle", "a", "size", "place", F.coalesce("component", "a").alias("component"))
     mixed = placed.groupBy(F.col("shingle").alias("s")).agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
     apart = placed.join(mixed, placed["shingle"] == mixed["s"], "left_semi").repartition("shingle").sortWithinPartitions("shingle", "place")
     others = saved(apart.mapInArrow(_other_pairs, "a long, b long").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "other-pairs")
     if not others.isEmpty():
-        more = saved(_links(others, sets), "links")
+        more = _links(others, texts)
         if not more.isEmpty():
             groups = saved(components(links.unionAll(more)), "groups")
 
