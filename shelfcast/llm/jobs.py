@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.llm import exact_dedup, fingerprints, language_id, licenses, mixing, pieces, quality, similarity_join
+from shelfcast.llm import exact_dedup, fingerprints, language_id, licenses, mixing, passages, pieces, quality, similarity_join
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -56,3 +56,8 @@ def piece_encoding(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
     return similarity_join.near_duplicate_groups(documents(spark, root)).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages that an earlier one has."""
+    return passages.repeated_passages(documents(spark, root))
