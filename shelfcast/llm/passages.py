@@ -1,7 +1,7 @@
 """Remove passages of 50 bytes or more that an earlier document already has.
 
 The method is that of suffix sorting with a difference cover. Positions are sampled so that any two
-places in the corpus have a sampled position at the same distance after them, less than 31 bytes on.
+places in the corpus have a sampled position at the same distance after them, less than 21 bytes on.
 Two equal passages therefore share the name of a sampled string, whatever their alignment. First only
 sampled names are sorted, and neighbours compared. Then the remaining positions are merged in: every
 50-byte string near a repeated sample is named and sorted, and adjacent equal ones tell which document
@@ -25,13 +25,13 @@ from shelfcast.llm.common import saved
 
 PASSAGE = 50
 #: Every residue modulo PERIOD is the difference of two members of COVER.
-PERIOD, COVER = 31, (0, 1, 3, 8, 12, 18)
+PERIOD, COVER = 21, (3, 6, 7, 12, 14)
 #: A sampled string lies inside every passage that reaches its position.
 SAMPLE = PASSAGE - PERIOD + 1
 #: Bytes of text whose names one task sorts.
 PART_BYTES = 1 << 23
 #: Bits of the table of repeated samples, by text size and at most. A full table costs time, not results.
-MOST_TABLE_BITS = 28
+MOST_TABLE_BITS, PLACES = 28, 4
 #: Texts whose names travel together.
 SLICE = 256
 
@@ -65,9 +65,12 @@ def _sampled(n: int) -> np.ndarray:
     return at[at <= n - SAMPLE]
 
 
-def _bits_of(names: np.ndarray, bits: int) -> np.ndarray:
-    """Two places of each name in the table."""
-    return np.stack([names >> np.uint64(64 - bits), (names * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(64 - bits)]).astype(np.int64)
+def _places(short: np.ndarray, part: np.ndarray | int, bits: int) -> Iterator[np.ndarray]:
+    """The places in the table of sampled names, given by their upper four bytes and their part."""
+    name = (short.astype(np.uint64) << np.uint64(32) | np.asarray(part, np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F)
+    step = (name ^ (name >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
+    for i in range(PLACES):
+        yield ((name + np.uint64(i) * step) >> np.uint64(64 - bits)).astype(np.int64)
 
 
 def _bytes(text: pa.Scalar) -> np.ndarray:
@@ -92,8 +95,8 @@ def _ask_samples(parts: int):
                         found.append(np.unique(_names(*_sums(data), _sampled(len(data)), SAMPLE)))
                 names = np.concatenate(found)
                 order, ends = _by_part(names, parts)
-                # five bytes tell sampled names of one part apart well enough to find candidates
-                short = names[order].view(np.uint8).reshape(-1, 8)[:, 3:]
+                # four bytes tell the sampled names of one part apart well enough to find candidates
+                short = (names[order] >> np.uint64(32)).astype(np.uint32)
                 rows = [(p, short[a:b].tobytes()) for p, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary()))], ["part", "names"])
 
@@ -115,24 +118,22 @@ def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[tupl
 
 
 def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, rows in _grouped(batches):
-        short = np.frombuffer(b"".join(r[0] for r in rows), np.uint8).reshape(-1, 5)
-        names = np.zeros((len(short), 8), np.uint8)
-        names[:, 3:] = short
-        names = np.sort(names.reshape(-1).view(np.uint64))
+    for part, rows in _grouped(batches):
+        names = np.sort(np.frombuffer(b"".join(r[0] for r in rows), np.uint32))
         again = np.unique(names[1:][names[1:] == names[:-1]])
-        yield pa.RecordBatch.from_arrays([pa.array([again.tobytes()], pa.binary())], ["names"])
+        yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([again.tobytes()], pa.binary())], ["part", "names"])
 
 
-def _candidates(data: np.ndarray, table: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+def _candidates(data: np.ndarray, table: np.ndarray, bits: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The starts and names of all passages that hold a repeated sample."""
     if len(data) < PASSAGE:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     sums, powers = _sums(data)
     at = _sampled(len(data))
-    names = _names(sums, powers, at, SAMPLE) & np.uint64(0xFFFFFFFFFF000000)
-    one, two = _bits_of(names, bits)
-    seen = (table[one >> 3] >> (one & 7)) & (table[two >> 3] >> (two & 7)) & 1
+    names = _names(sums, powers, at, SAMPLE)
+    seen = np.ones(len(at), np.uint8)
+    for places in _places(names >> np.uint64(32), names % np.uint64(parts), bits):
+        seen &= table[places >> 3] >> (places & 7).astype(np.uint8)
     marks = np.zeros(len(data) + 1, np.int64)
     marks[at[seen == 1] + 1] = 1
     before = np.cumsum(marks)
@@ -148,7 +149,7 @@ def _ask_passages(table: np.ndarray, bits: int, parts: int):
                 piece = batch.slice(start, SLICE)
                 rows: list[list] = [[] for _ in range(parts)]
                 for doc_id, key, text in zip(piece.column(0).to_pylist(), piece.column(1).to_pylist(), piece.column(2)):
-                    _, names = _candidates(_bytes(text), table, bits)
+                    _, names = _candidates(_bytes(text), table, bits, parts)
                     order, ends = _by_part(names, parts)
                     short = names[order].view(np.uint8).reshape(-1, 8)[:, 1:]
                     for p in np.flatnonzero(np.diff(ends)):
@@ -193,7 +194,7 @@ def _cut(table: np.ndarray, bits: int, parts: int):
         data = _bytes(text)
         covered = np.zeros(len(data) + 1, np.int64)
         if answers:
-            starts, names = _candidates(data, table, bits)
+            starts, names = _candidates(data, table, bits, parts)
             order, ends = _by_part(names, parts)
             for answer in answers:
                 own = order[ends[answer["part"]] : ends[answer["part"] + 1]]
@@ -228,10 +229,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     parts, bits = size // PART_BYTES + 1, min(MOST_TABLE_BITS, max(16, (size // 8).bit_length()))
 
     samples = rows.select("text").mapInArrow(_ask_samples(parts), "part int, names binary").repartition(parts, "part").sortWithinPartitions("part")
-    repeated = saved(samples.mapInArrow(_repeated, "names binary"), "repeated-samples")
+    repeated = saved(samples.mapInArrow(_repeated, "part int, names binary"), "repeated-samples")
     table = np.zeros(1 << bits >> 3, np.uint8)
     for row in repeated.toLocalIterator():
-        for places in _bits_of(np.frombuffer(row["names"], np.uint64), bits):
+        for places in _places(np.frombuffer(row["names"], np.uint32), row["part"], bits):
             np.bitwise_or.at(table, places >> 3, (1 << (places & 7)).astype(np.uint8))
 
     asked = rows.mapInArrow(_ask_passages(table, bits, parts), "part int, ids array<long>, keys array<long>, counts array<int>, names binary")
