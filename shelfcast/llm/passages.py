@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,8 @@ SAMPLE = PASSAGE - PERIOD + 1
 PART_BYTES = 1 << 23
 #: Bits of the table of repeated samples, by text size and at most. A full table costs time, not results.
 MOST_TABLE_BITS, PLACES = 28, 4
+#: Passages are named and sorted in so many rounds, each over all texts, so that a round's names take little disk.
+ROUNDS = 4
 #: Texts whose names travel together.
 SLICE = 256
 
@@ -142,7 +145,7 @@ def _candidates(data: np.ndarray, table: np.ndarray, bits: int, parts: int) -> t
     return starts, _names(sums, powers, starts, PASSAGE)
 
 
-def _ask_passages(table: np.ndarray, bits: int, parts: int):
+def _ask_passages(table: np.ndarray, bits: int, parts: int, turn: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE):
@@ -151,9 +154,10 @@ def _ask_passages(table: np.ndarray, bits: int, parts: int):
                 for doc_id, key, text in zip(piece.column(0).to_pylist(), piece.column(1).to_pylist(), piece.column(2)):
                     _, names = _candidates(_bytes(text), table, bits, parts)
                     order, ends = _by_part(names, parts)
-                    short = names[order].view(np.uint8).reshape(-1, 8)[:, 1:]
-                    for p in np.flatnonzero(np.diff(ends)):
-                        rows[p].append((doc_id, key, short[ends[p] : ends[p + 1]].tobytes()))
+                    for p in range(turn, parts, ROUNDS):
+                        if ends[p + 1] > ends[p]:
+                            own = names[order[ends[p] : ends[p + 1]]]
+                            rows[p].append((doc_id, key, own.view(np.uint8).reshape(-1, 8)[:, 1:].tobytes()))
                 full = [(p, r) for p, r in enumerate(rows) if r]
                 yield pa.RecordBatch.from_arrays(
                     [
@@ -226,7 +230,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts, bits = size // PART_BYTES + 1, min(MOST_TABLE_BITS, max(16, (size // 8).bit_length()))
+    parts, bits = max(ROUNDS, size // PART_BYTES + 1), min(MOST_TABLE_BITS, max(16, (size // 8).bit_length()))
 
     samples = rows.select("text").mapInArrow(_ask_samples(parts), "part int, names binary").repartition(parts, "part").sortWithinPartitions("part")
     repeated = saved(samples.mapInArrow(_repeated, "part int, names binary"), "repeated-samples")
@@ -235,8 +239,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
         for places in _places(np.frombuffer(row["names"], np.uint32), row["part"], bits):
             np.bitwise_or.at(table, places >> 3, (1 << (places & 7)).astype(np.uint8))
 
-    asked = rows.mapInArrow(_ask_passages(table, bits, parts), "part int, ids array<long>, keys array<long>, counts array<int>, names binary")
-    answers = asked.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(_answer, "hit_key long, part int, bits binary")
-    hits = saved(answers.dropDuplicates(["hit_key", "part"]), "taken-passages").groupBy("hit_key").agg(F.collect_list(F.struct("part", "bits")).alias("answers"))
+    taken = []
+    for turn in range(ROUNDS):
+        asked = rows.mapInArrow(_ask_passages(table, bits, parts, turn), "part int, ids array<long>, keys array<long>, counts array<int>, names binary")
+        answers = asked.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(_answer, "hit_key long, part int, bits binary")
+        taken.append(saved(answers.dropDuplicates(["hit_key", "part"]), "taken-passages"))
+    hits = reduce(DataFrame.unionAll, taken).groupBy("hit_key").agg(F.collect_list(F.struct("part", "bits")).alias("answers"))
     joined = rows.join(hits.hint("merge"), rows["key"] == hits["hit_key"], "left").select("doc_id", "text", "answers")
     return joined.mapInArrow(_cut(table, bits, parts), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
