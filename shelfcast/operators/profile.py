@@ -470,3 +470,38 @@ SELECT state_id, snap_days_in_week, CAST(count(*) AS BIGINT) AS cells, avg(unit_
 FROM panel WHERE cat_id = 'FOODS' AND snap_days_in_week IS NOT NULL GROUP BY state_id, snap_days_in_week
 """,
 }
+
+
+def hierarchy_counts(wide: DataFrame) -> DataFrame:
+    """Item-store rows, and distinct items, stores and departments, in all and by state, category and department."""
+    levels = {"all": F.lit("all"), "state": F.col("state_id"), "cat": F.col("cat_id"), "dept": F.col("dept_id")}
+    value = F.explode(F.array(*[F.struct(F.lit(k).alias("level"), v.alias("value")) for k, v in levels.items()]))
+    rows = wide.select("item_id", "store_id", "dept_id", value.alias("at"))
+    return rows.groupBy("at.level", "at.value").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("item_id").alias("items"), F.count_distinct("store_id").alias("stores"),
+        F.when(F.col("level") != "state", F.count_distinct("dept_id")).alias("depts"),
+    )
+
+
+HIERARCHY_COUNTS_SQL = " UNION ALL ".join(
+    f"""SELECT '{level}' AS level, {value} AS value, count(*) AS rows, count(DISTINCT item_id) AS items,
+    count(DISTINCT store_id) AS stores, {'CAST(NULL AS BIGINT)' if level == 'state' else 'count(DISTINCT dept_id)'} AS depts
+    FROM sales_wide GROUP BY 2"""
+    for level, value in (("all", "'all'"), ("state", "state_id"), ("cat", "cat_id"), ("dept", "dept_id"))
+)
+
+
+def price_elasticity(panel: DataFrame) -> DataFrame:
+    """Per department, the least-squares slope of log weekly units on log mean price, each store with its own intercept.
+
+    An association, not a causal effect. lift_15_pct turns it into the change expected from a 15% discount.
+    """
+    rows = panel.where("unit_sales > -1 and mean_sell_price > 0").select(
+        "dept_id", "store_id", F.log1p(F.col("unit_sales").cast("double")).alias("y"), F.ln("mean_sell_price").alias("x")
+    )
+    stores = rows.groupBy("dept_id", "store_id").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("xy"), F.var_pop("x").alias("xx"), (F.max("x") > F.min("x")).alias("varies")
+    )
+    slope = F.when(F.bool_or("varies"), F.sum(F.when(F.col("varies"), F.col("n") * F.col("xy"))) / F.sum(F.when(F.col("varies"), F.col("n") * F.col("xx"))))
+    found = stores.groupBy("dept_id").agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("series"), slope.alias("elasticity"))
+    return found.withColumn("lift_15_pct", 100 * (F.pow(F.lit(0.85), F.col("elasticity")) - 1))

@@ -94,20 +94,21 @@ def _train_blocks(spark: SparkSession, root: str, d: design_ops.Design, recent:
 _GRAM_CACHE: dict[tuple, dict[int, np.ndarray]] = {}
 
 
-def full_grams_table(spark: SparkSession, root: str) -> DataFrame:
-    """Stored block Grams of the training design with every degree-2 term.
+def grams_table(spark: SparkSession, root: str, squares: bool) -> DataFrame:
+    """Stored block Grams of the training design, with or without every degree-2 term.
 
-    Every linear model's Gram is a sub-matrix of this one, so a single pass over the training rows
-    serves least squares, ridge, lasso and both polynomial variants.
+    Least squares, ridge and lasso share the small one; both polynomial variants share the other, so
+    that only models that need products of columns pay for them.
     """
     inp = Inputs(spark, root)
     d = fitted_design(spark, root)
     p = len(d.names())
 
     def build():
-        return linear.block_grams_frame(_train_blocks(spark, root, d), p, linear.with_pairs(p, "full"))
+        return linear.block_grams_frame(_train_blocks(spark, root, d), p, linear.with_pairs(p, poly))
 
-    return inp.stored("grams", PANEL_READS, {"poly": "full", "splits": N_SPLITS}, build)
+    poly = "full" if squares else None
+    return inp.stored("grams", PANEL_READS, {"poly": poly, "splits": N_SPLITS}, build)
 
 
 def term_index(p: int, poly: str | None) -> list[int]:
@@ -124,10 +125,10 @@ def grams(spark: SparkSession, root: str, poly: str | None = None) -> dict[int,
 
     Only the stored chunks holding the variant's rows are read; results are kept for the session.
     """
-    table = full_grams_table(spark, root)
+    table = grams_table(spark, root, poly is not None)
     p = len(fitted_design(spark, root).names())
     terms = term_index(p, poly)
-    size = p + len(design_ops.poly_pairs(p, False)) + 2
+    size = p + (len(design_ops.poly_pairs(p, False)) if poly else 0) + 2
     key = (table.inputFiles()[0] if table.inputFiles() else root, poly)
     if key not in _GRAM_CACHE:
         idx = [0] + [t + 1 for t in terms] + [size - 1]
@@ -248,25 +249,6 @@ def tune_poly_ridge(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def cv_summary(spark: SparkSession, root: str) -> DataFrame:
-    """Per tuned model and candidate: fold RMSEs, their mean and population std, and the rank."""
-    from pyspark.sql import Window
-
-    parts = [model_fit(spark, root, m) for m in ("ridge", "lasso", "poly_ridge")]
-    allfits = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    w = Window.partitionBy("model").orderBy("mean_rmse", "candidate")
-    return allfits.select(
-        "model",
-        "candidate",
-        "params_json",
-        "fold_rmse",
-        "mean_rmse",
-        "std_rmse",
-        F.row_number().over(w).alias("rank"),
-        "chosen",
-    )
-
-
 def _coef_frame(spark: SparkSession, root: str, model: str) -> DataFrame:
     d = fitted_design(spark, root)
     _, fit = chosen(spark, root, model)

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfcast.operators import profile
+from shelfcast.plans.inputs import Inputs
 from shelfcast.plans.panel_jobs import build_weekly_panel, features_before_drop
 
 
@@ -122,3 +123,11 @@ def approx_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
     from shelfcast.plans.panel_jobs import ingest_sales_wide
 
     return distinct_sellers(ingest_sales_wide(spark, root))
+
+
+def hierarchy_counts(spark: SparkSession, root: str) -> DataFrame:
+    return profile.hierarchy_counts(Inputs(spark, root).sales_wide)
+
+
+def price_elasticity(spark: SparkSession, root: str) -> DataFrame:
+    return profile.price_elasticity(build_weekly_panel(spark, root))

@@ -7,11 +7,12 @@ file's own header because the number of day columns varies.
 
 from __future__ import annotations
 
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from shelfcast.sources.store import path_exists
+
 CALENDAR_SCHEMA = T.StructType(
     [
         T.StructField("date", T.DateType()),
@@ -105,18 +106,30 @@ DECLARED = {
 }
 
 
-def table_path(root: str, name: str) -> str:
+def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Location of table `name` under `root`: `<name>.parquet` unless only a CSV exists."""
     parquet = f"{root.rstrip('/')}/{name}.parquet"
     csv = f"{root.rstrip('/')}/{name}.csv"
-    if "://" not in root and not os.path.exists(parquet) and os.path.exists(csv):
-        return csv
-    return parquet
+    return csv if not path_exists(spark, parquet) and path_exists(spark, csv) else parquet
+
+
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    first = spark.read.option("header", False).csv(path).first()
+    if first is None:
+        raise ValueError(f"empty file: {path}")
+    return [(h or "").strip() for h in first]
 
 
 def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The declared columns, matched by name; a CSV file may hold others and in any order."""
     if path.endswith(".csv"):
-        return spark.read.schema(schema).option("header", True).option("mode", "FAILFAST").csv(path)
+        declared = {f.name: f.dataType for f in schema}
+        header = csv_header(spark, path)
+        missing = [c for c in declared if c not in header]
+        if missing:
+            raise ValueError(f"{path} lacks columns {missing}")
+        given = T.StructType([T.StructField(h, declared.get(h, T.StringType())) for h in header])
+        return spark.read.schema(given).option("header", True).option("mode", "FAILFAST").csv(path).select(*schema.names)
     return spark.read.schema(schema).parquet(path)
 
 
@@ -124,16 +137,13 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a declared input table; `sales_wide` goes through read_sales_wide."""
     if name == "sales_wide":
         return read_sales_wide(spark, root)
-    return _read(spark, table_path(root, name), DECLARED[name])
+    return _read(spark, table_path(spark, root, name), DECLARED[name])
 
 
 def sales_wide_schema(spark: SparkSession, path: str) -> T.StructType:
     """Schema of the wide sales file from its header: id columns as strings, every `d_` column int."""
     if path.endswith(".csv"):
-        header = spark.read.text(path).first()
-        if header is None:
-            raise FileNotFoundError(f"empty sales file: {path}")
-        names = [h.strip() for h in header.value.split(",")]
+        names = csv_header(spark, path)
     else:
         names = spark.read.parquet(path).columns
     missing = [c for c in SALES_ID_COLUMNS if c not in names]
@@ -150,8 +160,8 @@ def sales_wide_schema(spark: SparkSession, path: str) -> T.StructType:
 
 def read_sales_wide(spark: SparkSession, root: str) -> DataFrame:
     """Wide daily sales: id columns plus one int column per day; fails if the file is missing."""
-    path = table_path(root, "sales_wide")
-    if "://" not in path and not os.path.exists(path):
+    path = table_path(spark, root, "sales_wide")
+    if not path_exists(spark, path):
         raise FileNotFoundError(f"sales file not found: {path}")
     return _read(spark, path, sales_wide_schema(spark, path))
 

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from shelfcast.operators.features import NUMERIC_INPUTS, TARGET
-from shelfcast.plans import model_jobs, panel_jobs
+from shelfcast.plans import model_jobs, panel_jobs, svr_jobs
 
 KEYS = ["dept_id", "store_id", "week_start"]
 
@@ -72,8 +72,7 @@ def test_ridge_choice_and_predictions(spark, sf001, frames):
             fold.append(np.sqrt(np.mean((y[va] - b - x[va] @ w) ** 2)))
         scores[a] = np.mean(fold)
     best = min(model_jobs.RIDGE_GRID, key=lambda a: (scores[a], model_jobs.RIDGE_GRID.index(a)))
-    summary = model_jobs.cv_summary(spark, sf001).toPandas()
-    r = summary[summary.model == "ridge"]
+    r = model_jobs.model_fit(spark, sf001, "ridge").toPandas()
     for _, row in r.iterrows():
         a = json.loads(row.params_json)["alpha"]
         assert abs(row.mean_rmse - scores[a]) < 1e-9
@@ -129,3 +128,24 @@ def test_design_tables(spark, sf001, frames):
     p = 17 + len(kept)
     assert (terms.interaction_only).sum() == p + p * (p - 1) // 2
     assert (~terms.interaction_only).sum() == p + p * (p + 1) // 2
+
+
+def test_fold_scores_cover_every_candidate_of_every_model(spark, sf0001):
+    got = svr_jobs.cv_summary(spark, sf0001).toPandas()
+    assert got.groupby("model").chosen.sum().eq(1).all()
+    assert got[got["rank"] == 1].groupby("model").size().eq(1).all()
+    counts = got.groupby("model").size()
+    assert (counts["svr_rbf"], counts["svr_poly"], counts["ridge"]) == (18, 12, len(model_jobs.RIDGE_GRID))
+    assert np.allclose(got.mean_rmse, got.fold_rmse.map(np.mean))
+
+
+def test_kernel_models_keep_up_with_least_squares(spark, sf0001):
+    y = panel_jobs.holdout_rows(spark, sf0001).select(*KEYS, TARGET).toPandas()
+
+    def rmse(frame):
+        both = frame.select(*KEYS, "pred_log").toPandas().merge(y, on=KEYS)
+        return np.sqrt(((both.pred_log - both[TARGET]) ** 2).mean())
+
+    ols = rmse(model_jobs.fit_ols(spark, sf0001))
+    assert rmse(svr_jobs.tune_svr_rbf(spark, sf0001)) < 1.05 * ols
+    assert rmse(svr_jobs.tune_svr_poly(spark, sf0001)) < 1.05 * ols
