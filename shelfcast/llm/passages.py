@@ -35,8 +35,8 @@ PART_BYTES = 1 << 23
 MOST_TABLE_BITS, PLACES = 28, 4
 #: Passages are named and sorted in so many rounds, each over all texts, so that a round's names take little disk.
 ROUNDS = 4
-#: Texts whose names travel together.
-SLICE = 256
+#: Texts whose sampled names travel together, and names of passages that do.
+SLICE, HELD_NAMES = 256, 1 << 19
 
 _ODD = 0x9E3779B97F4A7C15
 _BYTES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
@@ -56,11 +56,23 @@ def _sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return sums, _POWERS[0]
 
 
-def _names(sums: np.ndarray, powers: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
-    codes = (sums[at + length] - sums[at]) * powers[at]
+def _mixed(codes: np.ndarray) -> np.ndarray:
     codes ^= codes >> np.uint64(31)
     codes *= np.uint64(0xD6E8FEB86659FD93)
-    return codes ^ (codes >> np.uint64(32))
+    codes ^= codes >> np.uint64(32)
+    return codes
+
+
+def _names(sums: np.ndarray, powers: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """The names of the strings of this length that start at the given places."""
+    return _mixed((sums[at + length] - sums[at]) * powers[at])
+
+
+def _all_names(sums: np.ndarray, powers: np.ndarray, length: int) -> np.ndarray:
+    """The names of all strings of this length."""
+    codes = sums[length:] - sums[:-length]
+    codes *= powers[: len(codes)]
+    return _mixed(codes)
 
 
 def _sampled(n: int) -> np.ndarray:
@@ -68,23 +80,40 @@ def _sampled(n: int) -> np.ndarray:
     return at[at <= n - SAMPLE]
 
 
-def _places(short: np.ndarray, part: np.ndarray | int, bits: int) -> Iterator[np.ndarray]:
-    """The places in the table of sampled names, given by their upper four bytes and their part."""
+def _places(short: np.ndarray, part: np.ndarray | int, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The word of the table that a sampled name has, and its bits there, from its upper four bytes and its part."""
     name = (short.astype(np.uint64) << np.uint64(32) | np.asarray(part, np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    step = (name ^ (name >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15) | np.uint64(1)
+    name ^= name >> np.uint64(29)
+    name *= np.uint64(0x9E3779B97F4A7C15)
+    marks = np.zeros(len(name), np.uint64)
     for i in range(PLACES):
-        yield ((name + np.uint64(i) * step) >> np.uint64(64 - bits)).astype(np.int64)
+        marks |= np.uint64(1) << (name >> np.uint64(12 + 6 * i) & np.uint64(63))
+    return (name >> np.uint64(65 - words.bit_length())).astype(np.int64), marks
 
 
 def _bytes(text: pa.Scalar) -> np.ndarray:
     return np.frombuffer((text.as_py() or "").encode("utf-8", "replace"), np.uint8)
 
 
+def _starts(*columns: np.ndarray) -> np.ndarray:
+    """Where a row differs from the one before it."""
+    new = np.ones(len(columns[0]), bool)
+    new[1:] = np.logical_or.reduce([c[1:] != c[:-1] for c in columns])
+    return np.flatnonzero(new)
+
+
 def _by_part(names: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the names by part, and where each part starts and ends."""
-    part = (names % np.uint64(parts)).astype(np.int32)
+    """The order of the names by part, places rising within one, and the parts in that order."""
+    # numbers of two bytes are sorted by radix
+    part = (names % np.uint64(parts)).astype(np.min_scalar_type(parts - 1))
     order = np.argsort(part, kind="stable")
-    return order, np.searchsorted(part[order], np.arange(parts + 1))
+    return order, part[order]
+
+
+def _binaries(data: np.ndarray, starts: np.ndarray, width: int) -> pa.Array:
+    """The data cut at the given rows of so many bytes."""
+    offsets = (np.append(starts, len(data)) * width).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data.tobytes())])
 
 
 def _ask_samples(parts: int):
@@ -97,11 +126,11 @@ def _ask_samples(parts: int):
                     if len(data) >= PASSAGE:
                         found.append(np.unique(_names(*_sums(data), _sampled(len(data)), SAMPLE)))
                 names = np.concatenate(found)
-                order, ends = _by_part(names, parts)
+                order, part = _by_part(names, parts)
                 # four bytes tell the sampled names of one part apart well enough to find candidates
                 short = (names[order] >> np.uint64(32)).astype(np.uint32)
-                rows = [(p, short[a:b].tobytes()) for p, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
-                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate((pa.int32(), pa.binary()))], ["part", "names"])
+                first = _starts(part)
+                yield pa.RecordBatch.from_arrays([pa.array(part[first].astype(np.int32)), _binaries(short, first, 4)], ["part", "names"])
 
     return run
 
@@ -127,47 +156,63 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([again.tobytes()], pa.binary())], ["part", "names"])
 
 
-def _candidates(data: np.ndarray, table: np.ndarray, bits: int, parts: int) -> tuple[np.ndarray, np.ndarray]:
+def _candidates(data: np.ndarray, table: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The starts and names of all passages that hold a repeated sample."""
     if len(data) < PASSAGE:
         return np.empty(0, np.int64), np.empty(0, np.uint64)
     sums, powers = _sums(data)
     at = _sampled(len(data))
     names = _names(sums, powers, at, SAMPLE)
-    seen = np.ones(len(at), np.uint8)
-    for places in _places(names >> np.uint64(32), names % np.uint64(parts), bits):
-        seen &= table[places >> 3] >> (places & 7).astype(np.uint8)
+    word, own = _places(names >> np.uint64(32), names % np.uint64(parts), len(table))
+    at = at[table[word] & own == own]
+    if not len(at):
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
     marks = np.zeros(len(data) + 1, np.int64)
-    marks[at[seen == 1] + 1] = 1
+    marks[at + 1] = 1
     before = np.cumsum(marks)
-    starts = np.arange(len(data) - PASSAGE + 1)
-    starts = starts[before[starts + PERIOD] > before[starts]]
-    return starts, _names(sums, powers, starts, PASSAGE)
-
+    last = len(data) - PASSAGE + 1
+    near = before[PERIOD : PERIOD + last] > before[:last]
+    return np.flatnonzero(near), _all_names(sums, powers, PASSAGE)[near]
+
+
+def _ask_passages(table: np.ndarray, parts: int, turn: int):
+    def rows(ids: pa.Array, keys: pa.Array, owners: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
+        """One row per part: the documents with names there, how many each has, and the names."""
+        names = np.concatenate(found)
+        order, part = _by_part(names, parts)
+        owner = np.repeat(np.array(owners), [len(f) for f in found])[order]
+        runs = _starts(part, owner)
+        first = _starts(part[runs])
+        lists = pa.array(np.append(first, len(runs)).astype(np.int32))
+        who = pa.array(owner[runs])
+        counts = np.diff(np.append(runs, len(names))).astype(np.int32)
+        # the part tells enough of a name to leave out its lowest byte
+        short = names[order].view(np.uint8).reshape(-1, 8)[:, 1:]
+        return pa.RecordBatch.from_arrays(
+            [
+                pa.array(part[runs[first]].astype(np.int32)),
+                *(pa.ListArray.from_arrays(lists, c) for c in (ids.take(who), keys.take(who), pa.array(counts))),
+                _binaries(short, runs[first], 7),
+            ],
+            ["part", "ids", "keys", "counts", "names"],
+        )
 
-def _ask_passages(table: np.ndarray, bits: int, parts: int, turn: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, SLICE):
-                piece = batch.slice(start, SLICE)
-                rows: list[list] = [[] for _ in range(parts)]
-                for doc_id, key, text in zip(piece.column(0).to_pylist(), piece.column(1).to_pylist(), piece.column(2)):
-                    _, names = _candidates(_bytes(text), table, bits, parts)
-                    order, ends = _by_part(names, parts)
-                    for p in range(turn, parts, ROUNDS):
-                        if ends[p + 1] > ends[p]:
-                            own = names[order[ends[p] : ends[p + 1]]]
-                            rows[p].append((doc_id, key, own.view(np.uint8).reshape(-1, 8)[:, 1:].tobytes()))
-                full = [(p, r) for p, r in enumerate(rows) if r]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([p for p, _ in full], pa.int32()),
-                        *(pa.array([[x[i] for x in r] for _, r in full], pa.list_(pa.int64())) for i in (0, 1)),
-                        pa.array([[len(x[2]) // 7 for x in r] for _, r in full], pa.list_(pa.int32())),
-                        pa.array([b"".join(x[2] for x in r) for _, r in full], pa.binary()),
-                    ],
-                    ["part", "ids", "keys", "counts", "names"],
-                )
+            ids, keys = batch.column(0).cast(pa.int64()), batch.column(1)
+            owners, found, held = [], [], 0
+            for i, text in enumerate(batch.column(2)):
+                _, names = _candidates(_bytes(text), table, parts)
+                names = names[names % np.uint64(ROUNDS) == turn]
+                if len(names):
+                    owners.append(i)
+                    found.append(names)
+                    held += len(names)
+                if held > HELD_NAMES:
+                    yield rows(ids, keys, owners, found)
+                    owners, found, held = [], [], 0
+            if held:
+                yield rows(ids, keys, owners, found)
 
     return run
 
@@ -183,7 +228,7 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names[:, 1:] = np.frombuffer(b"".join(r[3] for r in rows), np.uint8).reshape(-1, 7)
         names, owner = names.reshape(-1).view(np.uint64), np.repeat(ids, counts)
         order = np.argsort(names)
-        run = np.flatnonzero(np.concatenate([[True], names[order][1:] != names[order][:-1]]))
+        run = _starts(names[order])
         least = np.minimum.reduceat(owner[order], run)
         taken = np.zeros(len(names), bool)
         taken[order] = owner[order] > np.repeat(least, np.diff(np.append(run, len(names))))
@@ -193,15 +238,16 @@ def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(keys[hit]), pa.array([part] * len(hit), pa.int32()), pa.array(bits, pa.binary())], ["hit_key", "part", "bits"])
 
 
-def _cut(table: np.ndarray, bits: int, parts: int):
+def _cut(table: np.ndarray, parts: int):
     def one(text: pa.Scalar, answers: list[dict] | None) -> tuple:
         data = _bytes(text)
         covered = np.zeros(len(data) + 1, np.int64)
         if answers:
-            starts, names = _candidates(data, table, bits, parts)
-            order, ends = _by_part(names, parts)
-            for answer in answers:
-                own = order[ends[answer["part"]] : ends[answer["part"] + 1]]
+            starts, names = _candidates(data, table, parts)
+            order, part = _by_part(names, parts)
+            wanted = np.array([a["part"] for a in answers]).astype(part.dtype)
+            for answer, low, high in zip(answers, np.searchsorted(part, wanted), np.searchsorted(part, wanted, "right")):
+                own = order[low:high]
                 taken = np.unpackbits(np.frombuffer(answer["bits"], np.uint8), count=len(own)).astype(bool)
                 covered[starts[own[taken]]] = 1
             # a byte goes if a taken passage starts at most 49 bytes before it
@@ -230,20 +276,20 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts, bits = max(ROUNDS, size // PART_BYTES + 1), min(MOST_TABLE_BITS, max(16, (size // 8).bit_length()))
+    # a multiple of the rounds, so that a name tells its round without its part
+    parts, bits = ROUNDS * (size // (ROUNDS * PART_BYTES) + 1), min(MOST_TABLE_BITS, max(16, (size // 8).bit_length()))
 
     samples = rows.select("text").mapInArrow(_ask_samples(parts), "part int, names binary").repartition(parts, "part").sortWithinPartitions("part")
     repeated = saved(samples.mapInArrow(_repeated, "part int, names binary"), "repeated-samples")
-    table = np.zeros(1 << bits >> 3, np.uint8)
+    table = np.zeros(1 << bits >> 6, np.uint64)
     for row in repeated.toLocalIterator():
-        for places in _places(np.frombuffer(row["names"], np.uint32), row["part"], bits):
-            np.bitwise_or.at(table, places >> 3, (1 << (places & 7)).astype(np.uint8))
+        np.bitwise_or.at(table, *_places(np.frombuffer(row["names"], np.uint32), row["part"], len(table)))
 
     taken = []
     for turn in range(ROUNDS):
-        asked = rows.mapInArrow(_ask_passages(table, bits, parts, turn), "part int, ids array<long>, keys array<long>, counts array<int>, names binary")
+        asked = rows.mapInArrow(_ask_passages(table, parts, turn), "part int, ids array<long>, keys array<long>, counts array<int>, names binary")
         answers = asked.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(_answer, "hit_key long, part int, bits binary")
         taken.append(saved(answers.dropDuplicates(["hit_key", "part"]), "taken-passages"))
     hits = reduce(DataFrame.unionAll, taken).groupBy("hit_key").agg(F.collect_list(F.struct("part", "bits")).alias("answers"))
     joined = rows.join(hits.hint("merge"), rows["key"] == hits["hit_key"], "left").select("doc_id", "text", "answers")
-    return joined.mapInArrow(_cut(table, bits, parts), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    return joined.mapInArrow(_cut(table, parts), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
