@@ -276,7 +276,8 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     met = pairs.select("a").unionAll(pairs.select("b")).select(F.pmod("a", F.lit(1 << MEMBER_BITS)).alias("bucket")).distinct().toPandas()
     buckets = np.zeros(1 << MEMBER_BITS, bool)
     buckets[met["bucket"].to_numpy(int)] = True
-    sets = saved(texts.mapInArrow(_members(buckets), "member long, codes binary").dropDuplicates(["member"]), "candidate-sets")
+    # both joins below read the one shuffle by member that removes repeats
+    sets = texts.mapInArrow(_members(buckets), "member long, codes binary").dropDuplicates(["member"])
     parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / PARTNERS).alias("parts"))
     hubs = parts.join(sets, parts["a"] == sets["member"]).select("a", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(None).cast("long").alias("b"), "codes")
     partners = pairs.join(parts, "a").join(sets, F.col("b") == sets["member"]).select("a", F.pmod(F.xxhash64("b"), "parts").alias("part"), "b", "codes")
