@@ -162,6 +162,59 @@ def test_license_phrases_and_rules(docs):
     assert licenses.scan_licenses(docs, ["doc_id"]).count() == docs.count()
 
 
+def written(parts, rng) -> str:
+    """One text that the parsed expression matches, with its choices made at random."""
+    out = ""
+    for op, value in parts:
+        match str(op):
+            case "LITERAL":
+                out += chr(value)
+            case "ANY" | "NOT_LITERAL":
+                out += "x"
+            case "IN":
+                kind, first = value[0]
+                out += {"LITERAL": lambda: chr(first), "RANGE": lambda: chr(first[0]), "NEGATE": lambda: "x"}[str(kind)]()
+            case "BRANCH":
+                out += written(rng.choice(value[1]), rng)
+            case "SUBPATTERN":
+                out += written(value[-1], rng)
+            case "MAX_REPEAT" | "MIN_REPEAT":
+                out += "".join(written(value[2], rng) for _ in range(rng.randint(value[0], max(value[0], min(1, value[1])))))
+            case "ASSERT_NOT":
+                pass
+            case other:
+                raise AssertionError(other)
+    return out
+
+
+def test_every_license_rule_finds_its_notices():
+    rng, scan = random.Random(2), licenses._scan()
+    for rule, signature in licenses.rules()[0]:
+        parsed = re._parser.parse(rule.pattern)
+        notices = sorted({" ".join(written(parsed, rng).split()) for _ in range(60)})
+        notices = [n for n in notices if signature.search(f" {n} ")]
+        assert notices, rule
+        for notice in notices:
+            assert set(rule.keywords) & set(notice.split()), (rule, notice)
+        assert any(rule.label in found.split(",") for found in scan(notices)[5]), (rule, notices[:3])
+
+
+@pytest.mark.parametrize(
+    "notice, labels",
+    {
+        "GPLv2": "gpl-2", "GPLv3": "gpl-3", "LGPLv3": "lgpl-3", "LGPLv2.1+": "lgpl-2.1", "AGPLv3 or later": "agpl-3-or-later", "GPL-3.0-only": "gpl-3-only", "MPLv2": "mpl-2",
+        "Apache-2.0": "apache-2", "Apache 2.0 license": "apache-2", "Apache License 2.0": "apache-2", "Apache 2.0.52 server": "", "Beerware License": "beerware",
+        "version 2 of the GNU General Public License": "gpl-2",
+        "GNU General Public License as published by the Free Software Foundation; either version 3 of the License, or (at your option) any later version": "gpl-3-or-later",
+        "SPDX-License-Identifier: Apache-2.0": "apache-2", "SPDX-License-Identifier: MIT": "mit", "SPDX-License-Identifier: BSL-1.0": "boost-1.0",
+        "SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR MIT": "gpl-2-only,mit", "SPDX-License-Identifier: ISC AND Zlib and so on": "isc,zlib",
+        "SPDX-License-Identifier: Unheard-1.0": "spdx-other", "SIL Open Font License, Version 1.0": "ofl-1.0", "no notice at all": "",
+    }.items(),
+)
+def test_license_notices(notice, labels):
+    assert list(licenses._scan()([notice])[5]) == [labels]
+
+
 def test_best_path_is_the_best_of_all_paths():
     rng = np.random.default_rng(1)
     for languages in (1, 2, 3):
