@@ -7,10 +7,13 @@ the blocks stitches documents that begin in one block and end in a later one.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
@@ -20,13 +23,60 @@ from shelfcast.llm.common import saved
 TOKEN_BYTES = 2
 #: Blocks whose totals are summed before the scan over a whole file.
 RUN = 4096
+#: What a task reads of a file at a time, and how many tasks read at most; beyond them each reads more stretches.
+STRETCH_BYTES = 16 << 20
+MOST_TASKS = 50_000
 
 
-def read_token_files(spark: SparkSession, path: str, block_bytes: int = 1 << 20) -> DataFrame:
-    """The blocks (file, block, tokens) of flat little-endian 16-bit token files of up to 2 GB each."""
-    files = spark.read.format("binaryFile").load(path).select(F.col("path").alias("file"), "content", F.ceil(F.col("length") / block_bytes).alias("blocks"))
-    rows = files.where("blocks > 0").select("file", "content", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
-    return rows.select("file", "block", F.expr(f"substring(content, cast(block * {block_bytes} + 1 as int), {block_bytes})").alias("tokens"))
+def located(path: str) -> tuple[fs.FileSystem, str]:
+    """The store of a path as Spark writes it, and the path within."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + path.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", quote(path, safe="/:@")))
+
+
+def _read_stretches(block_bytes: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, first, end in zip(*(c.to_pylist() for c in batch.columns)):
+                store, name = located(file)
+                with store.open_input_file(name) as f:
+                    f.seek(first * block_bytes)
+                    for block in range(first, end):
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array([file]), pa.array([block], pa.int64()), pa.array([f.read(block_bytes)], pa.binary())], ["file", "block", "tokens"]
+                        )
+
+    return run
+
+
+def _opens(path: str) -> bool:
+    try:
+        store, name = located(path)
+        store.open_input_file(name).close()
+    except (OSError, ValueError):
+        return False
+    return True
+
+
+def read_token_files(spark: SparkSession, path: str | list[str], block_bytes: int = 1 << 20) -> DataFrame:
+    """The blocks (file, block, tokens) of flat little-endian 16-bit token files.
+
+    Spark lists the files, and tasks read stretches of them, so that a file may have any length. A
+    store that pyarrow can't open, such as HDFS without libhdfs, is read through Spark, which takes
+    files of up to 2 GB each.
+    """
+    listed = spark.read.format("binaryFile").load(path)
+    files = listed.select(F.col("path").alias("file"), F.ceil(F.col("length") / block_bytes).alias("blocks")).where("blocks > 0")
+    any_file = files.first()
+    if any_file and not _opens(any_file["file"]):
+        whole = listed.where("length > 0").select(F.col("path").alias("file"), "content", F.explode(F.expr(f"sequence(0L, ceil(length / {block_bytes}) - 1)")).alias("block"))
+        return whole.select("file", "block", F.expr(f"substring(content, cast(block * {block_bytes} + 1 as int), {block_bytes})").alias("tokens"))
+    total = files.agg(F.sum("blocks")).first()[0] or 0
+    step = max(1, STRETCH_BYTES // block_bytes)
+    firsts = files.coalesce(1).select("file", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1, F.lit(step).cast("long"))).alias("first"), "blocks")
+    stretches = firsts.select("file", "first", F.least(F.col("first") + step, "blocks").alias("end")).repartition(min(MOST_TASKS, total // step + 1))
+    return stretches.mapInArrow(_read_stretches(block_bytes), "file string, block long, tokens binary")
 
 
 def _separators(end_of_document: int):

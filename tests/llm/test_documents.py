@@ -267,6 +267,32 @@ def test_token_counts_across_blocks(spark):
     same(got.collect(), expected)
 
 
+def test_token_files_are_read_in_stretches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "STRETCH_BYTES", 64)
+    rng, expected = np.random.default_rng(4), {}
+    for name, n in (("a b%20", 1000), ("c", 16), ("d", 1), ("none", 0)):
+        ids = rng.integers(0, 10, n).astype("<u2")
+        (tmp_path / name).write_bytes(ids.tobytes())
+        expected[name] = ids.tobytes()
+    stretches = token_files.read_token_files(spark, str(tmp_path), 32).collect()
+    monkeypatch.setattr(token_files, "_opens", lambda path: False)
+    for blocks in (stretches, token_files.read_token_files(spark, str(tmp_path), 32).collect()):
+        got = dict.fromkeys(expected, b"")
+        for r in sorted(blocks, key=lambda r: r.block):
+            got[r.file.rpartition("/")[2]] += r.tokens
+        assert got == expected
+
+
+def test_token_file_of_more_than_2_gb(spark, tmp_path):
+    end, places = 9, [5, (1 << 30) + 7, (1 << 30) + 100]
+    with open(tmp_path / "long", "wb") as f:
+        for at in places:
+            f.seek(2 * at)
+            f.write(np.array([end], "<u2").tobytes())
+    got = token_files.document_token_counts(token_files.read_token_files(spark, str(tmp_path)), end).select("start", "n_tokens", "complete")
+    same(got.collect(), [(a + 1, b - a - 1, True) for a, b in zip([-1, *places], places)])
+
+
 def test_empty_tables(docs, spark):
     none = docs.where("false")
     for result in (
