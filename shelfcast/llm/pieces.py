@@ -33,6 +33,48 @@ UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 REMEMBERED_UNITS = 300_000
 
 
+class Rewriter:
+    """The normaliser's character map as arcs: from the left, the longest key that fits gives way to its text."""
+
+    def __init__(self, charsmap: bytes, user_defined: list[str]):
+        # arcs of user-defined symbols come first, as these stay what they are
+        self.arcs = [arcs for arcs in ({p: p for p in user_defined}, self.entries(charsmap)) if arcs]
+        self.longest = max((len(k) for arcs in self.arcs for k in arcs), default=0)
+        keys = [k for arcs in self.arcs for k in arcs]
+        one, two, then = ("".join(map(re.escape, sorted(x))) for x in ({k for k in keys if len(k) == 1}, {k[0] for k in keys if len(k) > 1}, {k[1] for k in keys if len(k) > 1}))
+        self.start = re.compile("|".join([f"[{one}]"] * bool(one) + [f"[{two}](?=[{then}])"] * bool(two)) or "(?!)")
+
+    @staticmethod
+    def entries(charsmap: bytes) -> dict[str, str]:
+        """All keys of a compiled map with their texts: a double-array trie by bytes, then the texts, each closed by a zero."""
+        size = int.from_bytes(charsmap[:4], "little")
+        units, texts = np.frombuffer(charsmap, "<u4", size // 4, 4).astype(np.int64), charsmap[4 + size :]
+        below = lambda unit: (unit >> 10) << ((unit & 512) >> 6)
+        labels, found, left = np.arange(1, 256), {}, [(b"", below(int(units[0])))]
+        while left:
+            key, at = left.pop()
+            places = at ^ labels
+            inside = places < len(units)
+            for label in labels[inside][units[places[inside]] & 0x800000FF == labels[inside]].tolist():
+                unit = int(units[at ^ label])
+                longer, child = key + bytes([label]), (at ^ label) ^ below(unit)
+                if unit & 256:
+                    start = int(units[child]) & 0x7FFFFFFF
+                    found[longer.decode()] = texts[start : texts.index(0, start)].decode()
+                left.append((longer, child))
+        return found
+
+    def __call__(self, text: str) -> str:
+        out, at = [], 0
+        while m := self.start.search(text, at):
+            start = m.start()
+            ends = range(min(len(text), start + self.longest), start, -1)
+            end, new = next(((e, arcs[text[start:e]]) for arcs in self.arcs for e in ends if text[start:e] in arcs), (start + 1, text[start]))
+            out += text[at:start], new
+            at = end
+        return "".join(out) + text[at:]
+
+
 @dataclass
 class Transducer:
     """The compiled model."""
@@ -47,6 +89,7 @@ class Transducer:
     squeeze_spaces: bool
     splits: bool  # no piece goes on after a word's end, so words can be encoded one by one
     longest: int
+    rewrite: Rewriter | None = None  # none if the model leaves characters as they are
     pairs: dict[str, dict[str, bool]] = field(default_factory=dict)  # whether an arc is finite after a piece ("" at the start)
     grown: dict[str, tuple[bool, list, list]] = field(default_factory=dict)
     n_pairs: int = 0
@@ -57,12 +100,17 @@ class Transducer:
             self.reach[p[:2]] = max(len(p), self.reach.get(p[:2], 1))
 
     def normalise(self, text: str) -> str:
-        """Spaces become visible symbols; by model, runs of them shrink and one is put in front."""
+        """Spaces become visible symbols; by model, characters are rewritten, runs of spaces shrink and one is put in front."""
+        if not text:
+            return text
+        if self.rewrite:
+            text = self.rewrite(text)
         if self.squeeze_spaces:
             text = " ".join(x for x in text.split(" ") if x)
-        if text and self.dummy_prefix:
+        if self.dummy_prefix:
             text = " " + text
-        return text.replace(" ", SPACE)
+        text = text.replace(" ", SPACE)
+        return text.rstrip(SPACE) if self.squeeze_spaces else text
 
     def growth(self, text: str) -> tuple[bool, list, list]:
         """How merges build a text: whether it ends as one symbol, and its first and last symbol over time.
@@ -180,15 +228,15 @@ class Transducer:
 
 
 def compile_model(path: str) -> Transducer:
-    """Compile a SentencePiece model file with an identity normaliser."""
+    """Compile a SentencePiece model file."""
     from sentencepiece import sentencepiece_model_pb2
 
     model = sentencepiece_model_pb2.ModelProto()
     with open(path, "rb") as f:
         model.ParseFromString(f.read())
     kind, norm = model.trainer_spec.model_type, model.normalizer_spec
-    if kind not in (UNIGRAM, BPE) or norm.precompiled_charsmap or model.trainer_spec.treat_whitespace_as_suffix:
-        raise ValueError(f"{path}: only unigram and BPE models with an identity normaliser and leading spaces are supported")
+    if kind not in (UNIGRAM, BPE) or model.trainer_spec.treat_whitespace_as_suffix:
+        raise ValueError(f"{path}: only unigram and BPE models with leading spaces are supported")
     pieces, fallback, texts, unknown = {}, [], [], 0
     for i, p in enumerate(model.pieces):
         if p.type in (NORMAL, USER_DEFINED):
@@ -201,9 +249,11 @@ def compile_model(path: str) -> Transducer:
         texts.append(bytes([int(p.piece[1:-1], 16)]) if p.type == BYTE else text.encode())
     if not fallback:
         texts = [t.decode() for t in texts]
+    user_defined = [p.piece for p in model.pieces if p.type == USER_DEFINED]
     return Transducer(
         pieces, [p.score for p in model.pieces], texts, fallback, unknown, kind == BPE, norm.add_dummy_prefix, norm.remove_extra_whitespaces,
         not any(SPACE in p.lstrip(SPACE) for p in pieces), max(map(len, pieces), default=1),
+        Rewriter(norm.precompiled_charsmap, user_defined) if norm.precompiled_charsmap else None,
     )
 
 
@@ -256,7 +306,7 @@ def encode_pieces(docs: DataFrame, model_path: str, keep: list[str]) -> DataFram
     """The columns `keep` of every document with its token_ids, n_tokens and round_trip.
 
     round_trip says whether the ids decode to the very text; it is false only where the model itself
-    loses something (characters without byte fallback, squeezed spaces). Null and empty texts have no
+    loses something (characters without byte fallback, rewritten characters, squeezed spaces). Null and empty texts have no
     tokens. An empty table gives an empty result. Executors read the model at `model_path`.
     """
     return map_text(docs, keep, "token_ids array<int>, n_tokens int, round_trip boolean", _encode, model_path)

@@ -250,6 +250,23 @@ def test_pieces_equal_the_reference_tokenizer(docs, rows):
     same([(r.doc_id, r.text) for r in back], [(r[0], r[1] or "") for r in rows])
 
 
+@pytest.mark.parametrize("kind", ["unigram", "bpe"])
+@pytest.mark.parametrize("rule", ["nmt_nfkc", "nfkc_cf"])
+def test_pieces_of_models_that_rewrite_characters(tmp_path, kind, rule):
+    sentencepiece = pytest.importorskip("sentencepiece")
+    # made up for the test: ligatures, wide and composed characters, control characters and odd spaces
+    odd = ["", " ", "\x01", "\x01 a", "ﬁne ½ ①  Ａｂｃ", "e\u0301a\u0323\u0302 É", "a\tb\r\nc\u3000d\u00a0", "ﷺ ㍿", "\u1112\u1161\u11ab", "▁a▁ ▁", "ｶﾞ ｶ", "x\u200by\ufeff", "🎉 ＜k＞ <k> Straße"]
+    texts = [t for t in made_up_texts()[:40] if t] + odd
+    sentencepiece.SentencePieceTrainer.train(
+        sentence_iterator=iter(texts[:40]), model_prefix=str(tmp_path / "m"), vocab_size=400, model_type=kind, normalization_rule_name=rule, byte_fallback=True, minloglevel=2, num_threads=1
+    )
+    path = str(tmp_path / "m.model")
+    expected = sentencepiece.SentencePieceProcessor(model_file=path)
+    transducer = pieces.compile_model(path)
+    assert [transducer.normalise(t) for t in texts] == [expected.normalize(t) for t in texts]
+    assert [ids.as_py() for ids in pieces._encode(path)(texts)[0]] == [expected.encode(t) for t in texts]
+
+
 def test_token_counts_across_blocks(spark):
     rng, end = np.random.default_rng(3), 9
     blocks, expected = [], []
