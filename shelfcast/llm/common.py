@@ -15,6 +15,13 @@ from shelfcast.sources.store import shared_dir
 
 #: Texts handled at a time inside a task, so that a batch of long documents stays small.
 SLICE = 512
+#: A-Z becomes a-z, and every other ASCII character but letters and digits a space.
+_PLAIN = bytes(b + 32 if 65 <= b <= 90 else b if b > 127 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
+
+
+def plain_words(text: bytes | None) -> list[bytes]:
+    """The runs of letters, digits and non-ASCII characters of a UTF-8 text, with A-Z in lower case."""
+    return (text or b"").translate(_PLAIN).split()
 
 
 def saved(df: DataFrame, label: str) -> DataFrame:
