@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfcast.llm import exact_dedup, fingerprints, language_id, licenses, mixing, passages, pieces, quality, similarity_join
+from shelfcast.llm import decontamination, exact_dedup, fingerprints, language_id, licenses, mixing, passages, pieces, quality, resampling, similarity_join
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -61,3 +61,13 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages that an earlier one has."""
     return passages.repeated_passages(documents(spark, root))
+
+
+def target_resample(spark: SparkSession, root: str) -> DataFrame:
+    """The twentieth of all documents that is most like the benchmark, drawn with noise."""
+    return resampling.resample(documents(spark, root), spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands in the benchmark."""
+    return decontamination.contamination(documents(spark, root), spark.read.parquet(f"{root.rstrip('/')}/benchmark.parquet"))
