@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -23,31 +22,74 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window as W
 
-from shelfcast.llm.common import map_text, plain_words, saved
+from shelfcast.llm.common import SLICE, map_text, plain_words, saved
 
 BUCKETS, LONGEST_RUN = 10_000, 3
+#: Words whose runs are hashed at a time, few enough for a processor's cache.
+GROUP_WORDS = 20_000
 #: Shorter documents are never drawn.
 LEAST_WORDS = 20
 #: Rows of a segment, segments at most (beyond them segments grow), and samples for each.
 SEGMENT_ROWS, MOST_SEGMENTS, SAMPLES = 1 << 16, 4096, 16
 
 
-def _buckets(words: list[bytes]) -> np.ndarray:
-    """The buckets of all runs of words, joined by one space; a longer run's checksum goes on from a shorter one's."""
-    after = [b" " + w for w in words]
-    sums = list(map(crc32, words))
-    found = [sums]
-    for length in range(1, LONGEST_RUN):
-        sums = list(map(crc32, after[length:], sums))
-        found.append(sums)
-    return np.fromiter(chain.from_iterable(found), np.int64, sum(map(len, found))) % BUCKETS
+def _past_zeros() -> np.ndarray:
+    """What 0 to 255 zero bytes make of a checksum: for each number of them, values by place and value of the checksum's bytes."""
+    byte = np.arange(256, dtype=np.uint32)
+    one = byte.copy()
+    for _ in range(8):
+        one = one >> 1 ^ np.where(one & 1, np.uint32(0xEDB88320), np.uint32(0))
+    now, found = np.concatenate([byte << np.uint32(8 * place) for place in range(4)]), []
+    for _ in range(256):
+        found.append(now)
+        now = one[now & 255] ^ now >> 8
+    return np.concatenate(found)
+
+
+_PAST_ZEROS = _past_zeros()
+
+
+def _joined(first: np.ndarray, second: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """CRC-32 of joined texts, from those of their parts and the second part's size."""
+    while len(sizes):
+        step = np.minimum(sizes, 255)
+        at = step << 10
+        first = _PAST_ZEROS[at + (first & 255)] ^ _PAST_ZEROS[at + (first >> 8 & 255) + 256] ^ _PAST_ZEROS[at + (first >> 16 & 255) + 512] ^ _PAST_ZEROS[at + (first >> 24) + 768]
+        sizes = sizes - step
+        if not sizes.any():
+            break
+    return first ^ second
+
+
+def _features(texts: list[bytes | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For some texts at a time, each text's number of words, and the bucket and text of every run of words."""
+    words, counts = [], []
+    for i, text in enumerate(texts, 1):
+        found = plain_words(text)
+        words += found
+        counts.append(len(found))
+        if len(words) < GROUP_WORDS and i < len(texts):
+            continue
+        sizes = np.fromiter(map(len, words), np.int64, len(words))
+        sums = np.fromiter(map(crc32, words), np.uint32, len(words))
+        after = _joined(np.full(len(words), crc32(b" "), np.uint32), sums, sizes)
+        own = np.repeat(np.arange(len(counts)), counts)
+        runs, owners = [sums], [own]
+        for length in range(1, LONGEST_RUN):
+            runs.append(_joined(runs[-1][: max(0, len(words) - length)], after[length:], sizes[length:] + 1))
+            # runs that go over the end of a text get no owner
+            owners.append(np.where(own[length:] == own[: len(runs[-1])], own[length:], len(counts)))
+        run, owner = np.concatenate(runs) % np.uint32(BUCKETS), np.concatenate(owners)
+        yield np.array(counts), run[owner < len(counts)], owner[owner < len(counts)]
+        words, counts = [], []
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals = np.zeros(BUCKETS, np.int64)
     for batch in batches:
-        for text in batch.column(0):
-            totals += np.bincount(_buckets(plain_words(text.as_py())), minlength=BUCKETS)
+        for at in range(0, batch.num_rows, SLICE):
+            for _, buckets, _ in _features(batch.column(0).slice(at, SLICE).to_pylist()):
+                totals += np.bincount(buckets, minlength=BUCKETS)
     yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(totals)), pa.array(totals[totals > 0])], ["bucket", "n"])
 
 
@@ -68,9 +110,13 @@ def bucket_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
 
 def _weigh(gains: np.ndarray):
     def work(texts: list[bytes | None]) -> list:
-        words = [plain_words(t) for t in texts]
-        found = [_buckets(w) for w in words]
-        return [[len(w) for w in words], [len(b) for b in found], [int(gains[b].sum()) for b in found]]
+        found = [[], [], []]
+        for counts, buckets, owners in _features(texts):
+            found[0].append(counts)
+            found[1].append(np.bincount(owners, minlength=len(counts)))
+            # sums of whole numbers are exact in doubles
+            found[2].append(np.bincount(owners, gains[buckets], len(counts)).astype(np.int64))
+        return [np.concatenate(f) if f else [] for f in found]
 
     return work
 
