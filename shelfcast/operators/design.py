@@ -11,9 +11,8 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from shelfcast.operators.features import CATEGORICAL_INPUTS, NUMERIC_INPUTS, TARGET
+from shelfcast.operators.features import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 
 # Distinct levels of one categorical input pulled to the driver; more would not be a category.
 MAX_LEVELS = 100_000
@@ -105,26 +104,16 @@ def poly_names(names: list[str], interaction_only: bool) -> list[str]:
 
 
 def poly_table(spark: SparkSession, names: list[str]) -> DataFrame:
-    rows = []
-    for io in (True, False):
-        pos = 1
-        for n in names:
-            rows.append((io, pos, n, n, None))
-            pos += 1
-        for i, j in poly_pairs(len(names), io):
-            nm = f"{names[i]}^2" if i == j else f"{names[i]} {names[j]}"
-            rows.append((io, pos, nm, names[i], names[j]))
-            pos += 1
-    schema = T.StructType(
-        [
-            T.StructField("interaction_only", T.BooleanType()),
-            T.StructField("position", T.IntegerType()),
-            T.StructField("name", T.StringType()),
-            T.StructField("factor_a", T.StringType()),
-            T.StructField("factor_b", T.StringType()),
-        ]
-    )
-    return spark.createDataFrame(rows, schema)
-
-
-TARGET_COLUMN = TARGET
+    """Every term with its factors and position, for both variants. Spark makes the rows, as there may be millions."""
+    name = F.array(*map(F.lit, names))
+    one = spark.range(len(names)).select((F.col("id") + 1).alias("position"), F.get(name, F.col("id").cast("int")).alias("name"))
+    single = one.select(F.explode(F.array(F.lit(True), F.lit(False))).alias("interaction_only"), "position", "name", F.col("name").alias("factor_a"), F.lit(None).cast("string").alias("factor_b"))
+    found = single
+    for leave_out in (True, False):
+        p = len(names) - leave_out
+        pairs = spark.range(p).select(F.col("id").alias("i"), F.explode(F.sequence(F.col("id") + int(leave_out), F.lit(len(names) - 1).cast("long"))).alias("j"))
+        at = F.expr(f"{len(names) + 1 - leave_out} + i * {p} - (i * (i - 1)) div 2 + j - i")
+        a, b = F.get(name, F.col("i").cast("int")), F.get(name, F.col("j").cast("int"))
+        joined = F.when(F.col("i") == F.col("j"), F.concat(a, F.lit("^2"))).otherwise(F.concat(a, F.lit(" "), b))
+        found = found.unionAll(pairs.select(F.lit(leave_out), at, joined, a, b))
+    return found.withColumn("position", F.col("position").cast("int"))

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,6 +89,19 @@ def _sum_rows(pdf: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"block": [pdf["block"].iloc[0]], "i": [pdf["i"].iloc[0]], "row": [total.tobytes()]})
 
 
+#: Partials that one task adds up; with more tasks they are first summed in groups of this size.
+SUMMED_AT_ONCE = 64
+
+
+def sum_partials(partial: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Sum the records of equal block and i over all tasks, as a tree, so that memory doesn't grow with their number."""
+    tasks = tasks or partial.sparkSession.sparkContext.defaultParallelism
+    if tasks > SUMMED_AT_ONCE:
+        some = F.pmod(F.spark_partition_id(), F.lit(-(-tasks // SUMMED_AT_ONCE)))
+        partial = partial.withColumn("some", some).groupBy("block", "i", "some").applyInPandas(_sum_rows, GRAM_SCHEMA)
+    return partial.groupBy("block", "i").applyInPandas(_sum_rows, GRAM_SCHEMA)
+
+
 def assemble(frame_rows) -> dict[int, np.ndarray]:
     """{key: matrix} from summed chunk records (key, first row, bytes) of square matrices."""
     parts: dict[int, dict[int, np.ndarray]] = {}
@@ -112,7 +125,7 @@ def block_grams_frame(
     """
     cols = ["block", "y"] + [f"x{k}" for k in range(p)] + ([weight] if weight else [])
     partial = rows.select(*cols).mapInArrow(_partials(p, pairs, weight), GRAM_SCHEMA)
-    return partial.groupBy("block", "i").applyInPandas(_sum_rows, GRAM_SCHEMA)
+    return sum_partials(partial)
 
 
 def collect_grams(frame: DataFrame) -> dict[int, np.ndarray]:
@@ -182,10 +195,6 @@ def _min_norm_ols(a: np.ndarray, c: np.ndarray) -> np.ndarray:
     return np.concatenate([[my - mx @ w], w])
 
 
-def lasso_objective(g: np.ndarray, fit: Fit, alpha: float) -> float:
-    return sse(g, fit) / (2 * g[0, 0]) + alpha * float(np.abs(fit.coef).sum())
-
-
 def _lasso_primal(cxx, cxy, yy, w, alpha) -> float:
     return 0.5 * (yy - 2 * cxy @ w + w @ cxx @ w) + alpha * np.abs(w).sum()
 
@@ -304,34 +313,16 @@ def prediction_sql(names_sql: list[str], fit: Fit, pairs: list[tuple[int, int]]
     return balanced_sum(parts)
 
 
-def fold_blocks(rows: DataFrame, positions: DataFrame, n_splits: int) -> DataFrame:
-    """Block of each row from its week position: 0 before the first validation part, then i + 1 for
-    fold i's validation weeks. `positions` has week_start, pos and n (one row per week)."""
-    t = F.floor(F.col("n") / (n_splits + 1))
-    s0 = F.col("n") - n_splits * t
-    blk = F.when(F.col("pos") < s0, F.lit(0)).otherwise(F.least(F.floor((F.col("pos") - s0) / t) + 1, F.lit(n_splits)))
-    return rows.join(F.broadcast(positions), "week_start").withColumn("block", blk.cast("int"))
-
-
-def sub_gram(g: np.ndarray, terms: list[int]) -> np.ndarray:
-    """The Gram of [1, chosen terms, y] cut from the Gram of [1, all terms, y] (terms 0-based)."""
-    idx = [0] + [t + 1 for t in terms] + [g.shape[0] - 1]
-    return g[np.ix_(idx, idx)]
-
+def fold_block(pos: str, n: str, n_splits: int) -> Column:
+    """Block of the row or week at a position: 0 before the first validation part, then i + 1 for fold i's part."""
+    t = F.floor(F.col(n) / (n_splits + 1))
+    s0 = F.col(n) - n_splits * t
+    return F.when(F.col(pos) < s0, F.lit(0)).otherwise(F.least(F.floor((F.col(pos) - s0) / t) + 1, F.lit(n_splits))).cast("int")
 
-def predict_kernel(keys: list[str], p: int, fit: Fit, pairs: list[tuple[int, int]] | None):
-    """mapInArrow kernel: keys and pred_log = b + expand(x) . w for each batch of design rows."""
-    coef = np.asarray(fit.coef, dtype=float)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            x = np.column_stack([b.column(f"x{k}").to_numpy(zero_copy_only=False) for k in range(p)]).astype(float)
-            pred = fit.intercept + expand(x, pairs) @ coef
-            cols = {k: b.column(k) for k in keys}
-            cols["pred_log"] = pa.array(pred, pa.float64())
-            yield pa.RecordBatch.from_pydict(cols)
-
-    return run
+def fold_blocks(rows: DataFrame, positions: DataFrame, n_splits: int) -> DataFrame:
+    """The rows with the block of their week. `positions` has week_start, pos and n (one row per week)."""
+    return rows.join(F.broadcast(positions), "week_start").withColumn("block", fold_block("pos", "n", n_splits))
 
 
 def with_pairs(p: int, poly: str | None) -> list[tuple[int, int]] | None:

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfcast.sources.store import shared_dir
+
 DEFAULT_HOLDOUT_WEEKS = 12
 DEFAULT_SPLITS = 5
 DEFAULT_TUNING_WEEKS = 80
@@ -57,6 +59,25 @@ def expanding_folds(train: DataFrame, n_splits: int = DEFAULT_SPLITS) -> DataFra
     )
 
 
+def row_positions(rows: DataFrame, order: list[str]) -> DataFrame:
+    """The rows with pos, their place from 0 in the given order, and n, the number of rows.
+
+    Rows are split into ranges and sorted within each. A row's place is its place in its range, which
+    its generated id holds, after the sizes of the ranges before. So no task sees more than its range.
+    The ranges are stored before they are counted, as a range cut anew may differ. `order` should tell
+    rows apart; null comes first.
+    """
+    shared_dir(rows.sparkSession)
+    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    part, place = F.shiftright("_id", 33).cast("int"), F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))
+    sizes = dict(ranged.groupBy(part).count().collect())  # one row per range
+    before, starts = 0, []
+    for i in range(max(sizes, default=0) + 1):
+        starts.append(before)
+        before += sizes.get(i, 0)
+    return ranged.withColumns({"pos": F.get(F.array(*map(F.lit, starts)), part) + place, "n": F.lit(before)}).drop("_id")
+
+
 def recent_window(train: DataFrame, weeks: int = DEFAULT_TUNING_WEEKS) -> DataFrame:
     """Training rows with week_start strictly after the latest training week - 7 x weeks days."""
     edge = train.agg(F.date_sub(F.max("week_start"), 7 * weeks).alias("_edge"))

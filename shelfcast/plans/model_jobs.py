@@ -10,13 +10,15 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Callable
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfcast.operators import design as design_ops
-from shelfcast.operators import linear, splits
+from shelfcast.operators import linear, products, splits
 from shelfcast.operators.features import TARGET
 from shelfcast.plans.inputs import Inputs
 from shelfcast.plans.panel_jobs import PANEL_READS, holdout_rows, training_rows
@@ -25,6 +27,8 @@ N_SPLITS = 5
 RIDGE_GRID = [0.001, 0.01, 0.1, 1.0, 10.0, 100.0, 1000.0]
 LASSO_GRID = [0.0001, 0.001, 0.005, 0.01, 0.05, 0.1, 0.5, 1.0]
 POLY_GRID = [(io, a) for io in (True, False) for a in [0.1, 1.0, 10.0, 100.0, 1000.0]]
+#: Designs with more terms are fitted without a Gram matrix, by conjugate gradients to the same solution.
+MOST_GRAM_TERMS = 4_000
 KEYS = ["dept_id", "store_id", "week_start"]
 
 FIT_SCHEMA = (
@@ -81,21 +85,23 @@ def persistence_forecast(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _train_blocks(spark: SparkSession, root: str, d: design_ops.Design, recent: bool = False) -> DataFrame:
-    train = training_rows(spark, root)
-    if recent:
-        train = splits.recent_window(train)
-    rows = d.project(train, KEYS + [TARGET]).withColumnRenamed(TARGET, "y")
-    blocks = linear.fold_blocks(rows, splits.week_positions(train), N_SPLITS)
-    # The Gram pass is compute-bound: spread its rows over every core of the cluster.
-    return blocks.repartition(spark.sparkContext.defaultParallelism)
+def training_blocks(spark: SparkSession, root: str, folds: str = "time") -> DataFrame:
+    """Training rows with y and the block of their fold.
+
+    Folds are cut on weeks, or with folds="row" on the position of the rows by store, department and week.
+    """
+    train = training_rows(spark, root).withColumn("y", F.col(TARGET))
+    if folds == "time":
+        return linear.fold_blocks(train, splits.week_positions(train), N_SPLITS)
+    numbered = splits.row_positions(train, ["store_id", "dept_id", "week_start"])
+    return numbered.withColumn("block", linear.fold_block("pos", "n", N_SPLITS))
 
 
 _GRAM_CACHE: dict[tuple, dict[int, np.ndarray]] = {}
 
 
-def grams_table(spark: SparkSession, root: str, squares: bool) -> DataFrame:
-    """Stored block Grams of the training design, with or without every degree-2 term.
+def grams_table(spark: SparkSession, root: str, squares: bool, folds: str = "time") -> DataFrame:
+    """Stored block Grams of the training design, with or without every degree-2 term; folds="holdout" gives one of the holdout.
 
     Least squares, ridge and lasso share the small one; both polynomial variants share the other, so
     that only models that need products of columns pay for them.
@@ -105,10 +111,13 @@ def grams_table(spark: SparkSession, root: str, squares: bool) -> DataFrame:
     p = len(d.names())
 
     def build():
-        return linear.block_grams_frame(_train_blocks(spark, root, d), p, linear.with_pairs(p, poly))
+        rows = holdout_rows(spark, root).select("*", F.col(TARGET).alias("y"), F.lit(0).alias("block")) if folds == "holdout" else training_blocks(spark, root, folds)
+        # the Gram pass is compute-bound: spread its rows over every core of the cluster
+        spread = d.project(rows, ["block", "y"]).repartition(spark.sparkContext.defaultParallelism)
+        return linear.block_grams_frame(spread, p, linear.with_pairs(p, poly))
 
     poly = "full" if squares else None
-    return inp.stored("grams", PANEL_READS, {"poly": poly, "splits": N_SPLITS}, build)
+    return inp.stored("grams", PANEL_READS, {"poly": poly, "splits": N_SPLITS} | ({} if folds == "time" else {"folds": folds}), build)
 
 
 def term_index(p: int, poly: str | None) -> list[int]:
@@ -120,12 +129,12 @@ def term_index(p: int, poly: str | None) -> list[int]:
     return list(range(p)) + [p + k for k, pr in enumerate(full) if pr in keep]
 
 
-def grams(spark: SparkSession, root: str, poly: str | None = None) -> dict[int, np.ndarray]:
+def grams(spark: SparkSession, root: str, poly: str | None = None, folds: str = "time") -> dict[int, np.ndarray]:
     """Block Grams of a design variant (poly: None, 'interaction_only' or 'full').
 
     Only the stored chunks holding the variant's rows are read; results are kept for the session.
     """
-    table = grams_table(spark, root, poly is not None)
+    table = grams_table(spark, root, poly is not None, folds)
     p = len(fitted_design(spark, root).names())
     terms = term_index(p, poly)
     size = p + (len(design_ops.poly_pairs(p, False)) if poly else 0) + 2
@@ -136,34 +145,77 @@ def grams(spark: SparkSession, root: str, poly: str | None = None) -> dict[int,
     return _GRAM_CACHE[key]
 
 
-def _fit_records(model: str, candidates: list[dict], grams_of, solver) -> list[tuple]:
+def _fit_records(spark: SparkSession, root: str, model: str) -> list[tuple]:
     """Fold scores of every candidate, the chosen one (lowest mean, first on ties) refit."""
-    scored = []
-    for k, params in enumerate(candidates):
-        g = grams_of(params)
-        folds = linear.cv_scores(g, N_SPLITS, lambda gg, pr=params: solver(gg, pr))
+    scored, solver, tried = [], _solver(model), Candidates(spark, root)
+    for k, params in enumerate(CANDIDATES[model]):
+        folds = tried.scores(params, solver)
         scored.append((k, params, folds, float(np.mean(folds)), float(np.std(folds))))
     best = min(scored, key=lambda s: (s[3], s[0]))
     out = []
     for k, params, folds, mean, std in scored:
-        chosen = k == best[0]
-        fit = solver(linear.prefix(grams_of(params), N_SPLITS), params) if chosen else None
-        out.append(
-            (
-                model,
-                k,
-                json.dumps(params, sort_keys=True),
-                folds,
-                mean,
-                std,
-                chosen,
-                fit.intercept if fit else None,
-                [float(v) for v in fit.coef] if fit else None,
-            )
-        )
+        fit = tried.fit(params, solver) if k == best[0] else None
+        coef = [float(v) for v in fit.coef] if fit else None
+        out.append((model, k, json.dumps(params, sort_keys=True), folds, mean, std, fit is not None, fit.intercept if fit else None, coef))
     return out
 
 
+def variant(params: dict) -> str | None:
+    """The degree-2 terms that go with a model's parameters."""
+    return None if "interaction_only" not in params else "interaction_only" if params["interaction_only"] else "full"
+
+
+def poly_terms(d: design_ops.Design, params: dict) -> products.Terms:
+    return products.Terms(d, bool(params["interaction_only"]))
+
+
+class Candidates:
+    """Fold scores and fits of regression candidates, for one way of cutting folds."""
+
+    def __init__(self, spark: SparkSession, root: str, folds: str = "time"):
+        self.spark, self.root, self.folds = spark, root, folds
+        self.design = fitted_design(spark, root)
+        self._grams: dict[tuple, dict[int, np.ndarray]] = {}
+
+    def grams(self, params: dict, folds: str | None = None) -> dict[int, np.ndarray]:
+        key = (variant(params), folds or self.folds)
+        if key not in self._grams:
+            self._grams[key] = grams(self.spark, self.root, *key)
+        return self._grams[key]
+
+    def small(self, params: dict) -> bool:
+        return variant(params) is None or poly_terms(self.design, params).size <= MOST_GRAM_TERMS
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        return training_blocks(self.spark, self.root, self.folds)
+
+    def scores(self, params: dict, solver: Callable) -> list[float]:
+        """Validation RMSE in every fold."""
+        if self.small(params):
+            return linear.cv_scores(self.grams(params), N_SPLITS, lambda g: solver(g, params))
+        terms = poly_terms(self.design, params)
+        fits = products.fit_products(self.rows, terms, params["alpha"], list(range(N_SPLITS)))
+        return [products.rmse(self.rows.where(F.col("block") == i + 1), terms, fit) for i, fit in enumerate(fits)]
+
+    def fit(self, params: dict, solver: Callable) -> linear.Fit:
+        """The fit on all training rows."""
+        if self.small(params):
+            return solver(linear.prefix(self.grams(params), N_SPLITS), params)
+        return products.fit_products(self.rows, poly_terms(self.design, params), params["alpha"], [N_SPLITS])[0]
+
+    def holdout_rmse(self, params: dict, fit: linear.Fit) -> float:
+        if self.small(params):
+            return linear.rmse(self.grams(params, "holdout")[0], fit)
+        held = holdout_rows(self.spark, self.root).withColumn("y", F.col(TARGET))
+        return products.rmse(held, poly_terms(self.design, params), fit)
+
+
+def trained_poly(spark: SparkSession, root: str, params: dict) -> linear.Fit:
+    """The polynomial ridge with the given parameters, fitted on all training rows."""
+    return Candidates(spark, root).fit(params, _solver("poly_ridge"))
+
+
 def _solver(model: str):
     if model == "lasso":
         # Fits along the penalty path share warm starts; one path per training Gram.
@@ -191,17 +243,8 @@ def model_fit(spark: SparkSession, root: str, model: str) -> DataFrame:
     """Stored tuning record of a linear model: one row per candidate, coefficients on the chosen."""
     inp = Inputs(spark, root)
 
-    variants: dict = {}
-
-    def grams_of(params):
-        key = None if model != "poly_ridge" else ("interaction_only" if params["interaction_only"] else "full")
-        if key not in variants:
-            variants[key] = grams(spark, root, key)
-        return variants[key]
-
     def build():
-        recs = _fit_records(model, CANDIDATES[model], grams_of, _solver(model))
-        return spark.createDataFrame(recs, FIT_SCHEMA)
+        return spark.createDataFrame(_fit_records(spark, root, model), FIT_SCHEMA)
 
     return inp.stored("model_fit", PANEL_READS, {"model": model, "splits": N_SPLITS}, build)
 
@@ -211,18 +254,35 @@ def chosen(spark: SparkSession, root: str, model: str) -> tuple[dict, linear.Fit
     return json.loads(r["params_json"]), linear.Fit(r["intercept"], np.array(r["coef"]))
 
 
+def poly_predictions(spark: SparkSession, root: str, params: dict, fit: linear.Fit) -> DataFrame:
+    """dept_id, store_id, week_start, pred_log of a polynomial ridge fit on every holdout row."""
+    return products.predict_products(holdout_rows(spark, root), poly_terms(fitted_design(spark, root), params), fit, KEYS)
+
+
 def holdout_predictions(spark: SparkSession, root: str, model: str) -> DataFrame:
     """dept_id, store_id, week_start, pred_log of the chosen model on every holdout row."""
     params, fit = chosen(spark, root, model)
-    d = fitted_design(spark, root)
-    pairs = None
     if model == "poly_ridge":
-        pairs = linear.with_pairs(len(d.names()), "interaction_only" if params["interaction_only"] else "full")
-    x = d.project(holdout_rows(spark, root), KEYS)
-    if pairs is None:
-        return x.selectExpr(*KEYS, f"{linear.prediction_sql(d.names(), fit)} AS pred_log")
-    schema = "dept_id string, store_id string, week_start date, pred_log double"
-    return x.mapInArrow(linear.predict_kernel(KEYS, len(d.names()), fit, pairs), schema)
+        return poly_predictions(spark, root, params, fit)
+    d = fitted_design(spark, root)
+    return d.project(holdout_rows(spark, root), KEYS).selectExpr(*KEYS, f"{linear.prediction_sql(d.names(), fit)} AS pred_log")
+
+
+def tuning_fold_check(spark: SparkSession, root: str) -> DataFrame:
+    """Scores and choices of both ridge grids with folds cut on time and on row position, next to the holdout's verdict."""
+    grid = [("linear", p) for p in CANDIDATES["ridge"]]
+    grid += [("products" if p["interaction_only"] else "products_squares", p) for p in CANDIDATES["poly_ridge"]]
+    rows, solver, final = [], _solver("ridge"), []
+    for folds in ("time", "row"):
+        tried = Candidates(spark, root, folds)
+        # the fit on all training rows, and so its error on the holdout, is the same for all folds
+        final = final or [tried.holdout_rmse(p, tried.fit(p, solver)) for _, p in grid]
+        scores = [tried.scores(p, solver) for _, p in grid]
+        means = [float(np.mean(s)) for s in scores]
+        parts = (range(len(CANDIDATES["ridge"])), range(len(CANDIDATES["ridge"]), len(grid)))
+        best = {min(part, key=lambda i: (means[i], i)) for part in parts}
+        rows += [(folds, terms, p["alpha"], means[i], float(np.std(scores[i])), i in best, final[i]) for i, (terms, p) in enumerate(grid)]
+    return spark.createDataFrame(rows, "scheme string, terms string, alpha double, cv_mean double, cv_std double, chosen boolean, holdout_rmse double")
 
 
 def fit_ols(spark: SparkSession, root: str) -> DataFrame:
