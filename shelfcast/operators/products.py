@@ -226,14 +226,24 @@ def fit_products(rows: DataFrame, terms: Terms, alpha: float, upto: list[int], t
         data.unpersist()
 
 
-def predict_products(rows: DataFrame, terms: Terms, fit: Fit, keys: list[str]) -> DataFrame:
-    """The `keys` of every row with pred_log, the fitted value for its raw inputs."""
+def predict_products(rows: DataFrame, terms: Terms, fit: Fit, keys: list[str], without: list[str] | None = None) -> DataFrame:
+    """The `keys` of every row with pred_log, the fitted value for its raw inputs.
+
+    With `without`, base_log is the value had these inputs been 0.
+    """
+    absent = [terms.design.numeric.index(c) for c in without or []]
+    zero = [-terms.design.means[i] / terms.design.divisors[i] for i in absent]
+    made = ["pred_log", "base_log"][: 1 + (without is not None)]
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            found = pa.array(terms.predict(fit, *terms.read(batch)))
-            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in range(len(keys))), found], [*keys, "pred_log"])
+            x, codes = terms.read(batch)
+            found = [terms.predict(fit, x, codes)]
+            if without is not None:
+                x[:, absent] = zero
+                found.append(terms.predict(fit, x, codes))
+            yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in range(len(keys))), *map(pa.array, found)], [*keys, *made])
 
-    schema = ", ".join(f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keys) + ", pred_log double"
+    schema = ", ".join([*(f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keys), *(f"{m} double" for m in made)])
     return rows.select(*keys, *[c for c in terms.columns if c not in keys]).mapInArrow(run, schema)
 
 

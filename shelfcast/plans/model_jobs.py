@@ -327,6 +327,25 @@ def top_coefficients(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     )
 
 
+PROMOTION_INPUTS = ["promo_share", "mean_discount_depth", "sales_weighted_discount_depth", "promo_share_lag1", "discount_depth_lag1"]
+
+
+def coefficient_report(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+    """What the models learned: least squares' coefficients of the promotion inputs, and the k largest terms of the polynomial ridge.
+
+    Ranks go by absolute size to 9 decimals, then by name.
+    """
+    d = fitted_design(spark, root)
+    params, poly = chosen(spark, root, "poly_ridge")
+    ols = dict(zip(d.names(), chosen(spark, root, "ols")[1].coef))
+    terms = dict(zip(design_ops.poly_names(d.names(), params["interaction_only"]), poly.coef))
+    rows = []
+    for model, coefs, most in (("ols", {c: ols[c] for c in PROMOTION_INPUTS}, len(PROMOTION_INPUTS)), ("poly_ridge", terms, k)):
+        largest = sorted(coefs.items(), key=lambda t: (-round(abs(float(t[1])), 9), t[0]))[:most]
+        rows += [(model, rank, term, float(value)) for rank, (term, value) in enumerate(largest, 1)]
+    return spark.createDataFrame(rows, "model string, rank int, term string, coefficient double")
+
+
 def implied_lift(spark: SparkSession, root: str) -> DataFrame:
     """Effect of one standard deviation more discount or promotion share, from the OLS fit."""
     feats = ["sales_weighted_discount_depth", "promo_share"]
