@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfcast.llm.common import plain_words
+from shelfcast.llm.common import plain_words, ranges
 
 #: Words of a phrase; a shorter test text is one phrase.
 PHRASE_WORDS = 10
@@ -32,12 +32,6 @@ SAMPLED = 8
 PASS_BYTES = 2 << 20
 
 
-def _joined(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The numbers start, start + 1, ... of every range, one range after the other."""
-    ends = np.cumsum(sizes)
-    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
-
-
 def suffix_order(symbols: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order, by doubling. Every 0 ends its run and is a symbol of its own."""
     ends = symbols == 0
@@ -159,12 +153,12 @@ class Phrases:
         first, size = edges[::2], edges[1::2] - edges[::2]
         long_enough = size >= max(1, self.shortest)
         # every run with the 0 after it
-        at = _joined(first[long_enough], size[long_enough] + 1)
+        at = ranges(first[long_enough], size[long_enough] + 1)
         if not len(at) or not len(self.words):
             return np.empty(0, np.int64), np.empty(0, np.int64)
         index = PhraseIndex(words[at], len(self.vocabulary) + 1)
         low, high = index.search(self.words)
-        return at[index.locate(_joined(low, high - low))], np.repeat(np.arange(len(low)), high - low)
+        return at[index.locate(ranges(low, high - low))], np.repeat(np.arange(len(low)), high - low)
 
 
 def _mark(phrases: Phrases, names: list[str]):
@@ -181,7 +175,7 @@ def _mark(phrases: Phrases, names: list[str]):
         np.add.at(depth, at + phrases.lengths[phrase], -1)
         pairs = np.unique(doc * len(phrases.lengths) + phrase)
         doc, phrase = np.divmod(pairs, max(1, len(phrases.lengths)))
-        have = phrases.items[_joined(phrases.first_item[phrase], phrases.n_items[phrase])]
+        have = phrases.items[ranges(phrases.first_item[phrase], phrases.n_items[phrase])]
         pairs = np.unique(np.repeat(doc, phrases.n_items[phrase]) * (len(phrases.names) + 1) + have)
         doc, item = np.divmod(pairs, len(phrases.names) + 1)
         item_edges = np.searchsorted(doc, np.arange(len(words) + 1))

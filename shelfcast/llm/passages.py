@@ -5,7 +5,9 @@ places in the corpus have a sampled position at the same distance after them, le
 Two equal passages therefore share the name of a sampled string, whatever their alignment. First only
 sampled names are sorted, and neighbours compared. Then the remaining positions are merged in: every
 50-byte string near a repeated sample is named and sorted, and adjacent equal ones tell which document
-has it first.
+has it first. Strings are dealt to tasks by the least name of the short strings inside them. Equal ones
+still meet, and neighbours mostly go together, so that answers are stretches of text and their number
+doesn't depend on that of the tasks.
 
 Names are 64-bit fingerprints, computed where the text is, so that sorting moves a few bytes per
 position and never the suffixes.
@@ -22,13 +24,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfcast.llm.common import saved
+from shelfcast.llm.common import ranges, saved
 
 PASSAGE = 50
 #: Every residue modulo PERIOD is the difference of two members of COVER.
 PERIOD, COVER = 21, (3, 6, 7, 12, 14)
 #: A sampled string lies inside every passage that reaches its position.
 SAMPLE = PASSAGE - PERIOD + 1
+#: Bytes of the short strings whose least name deals a passage to a task.
+SHORT = 16
 #: Bytes of text whose names one task sorts.
 PART_BYTES = 1 << 23
 #: Bits of the table of repeated samples, by text size and at most. A full table costs time, not results.
@@ -156,45 +160,62 @@ def _repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([again.tobytes()], pa.binary())], ["part", "names"])
 
 
-def _candidates(data: np.ndarray, table: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and names of all passages that hold a repeated sample."""
+def _least(codes: np.ndarray, width: int) -> np.ndarray:
+    """The least of every `width` codes in a row."""
+    have = 1
+    while have < width:
+        step = min(have, width - have)
+        codes = np.minimum(codes[:-step], codes[step:])
+        have += step
+    return codes
+
+
+def _candidates(data: np.ndarray, table: np.ndarray, parts: int, turn: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The starts, names and dealing codes of a round's passages that hold a repeated sample."""
+    none = np.empty(0, np.int64), np.empty(0, np.uint64), np.empty(0, np.uint32)
     if len(data) < PASSAGE:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
+        return none
     sums, powers = _sums(data)
     at = _sampled(len(data))
     names = _names(sums, powers, at, SAMPLE)
     word, own = _places(names >> np.uint64(32), names % np.uint64(parts), len(table))
     at = at[table[word] & own == own]
     if not len(at):
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    marks = np.zeros(len(data) + 1, np.int64)
+        return none
+    marks = np.zeros(len(data) + 1, np.int32)
     marks[at + 1] = 1
     before = np.cumsum(marks)
     last = len(data) - PASSAGE + 1
-    near = before[PERIOD : PERIOD + last] > before[:last]
-    return np.flatnonzero(near), _all_names(sums, powers, PASSAGE)[near]
+    codes = _least((_all_names(sums, powers, SHORT) >> np.uint64(32)).astype(np.uint32), PASSAGE - SHORT + 1)
+    found = np.flatnonzero((before[PERIOD : PERIOD + last] > before[:last]) & (codes % np.uint32(ROUNDS) == turn))
+    return found, _names(sums, powers, found, PASSAGE), codes[found]
+
+
+_ASKED = "part int, ids array<long>, keys array<long>, starts array<int>, counts array<int>, marks binary, names binary"
 
 
 def _ask_passages(table: np.ndarray, parts: int, turn: int):
-    def rows(ids: pa.Array, keys: pa.Array, owners: list[int], found: list[np.ndarray]) -> pa.RecordBatch:
-        """One row per part: the documents with names there, how many each has, and the names."""
-        names = np.concatenate(found)
-        order, part = _by_part(names, parts)
-        owner = np.repeat(np.array(owners), [len(f) for f in found])[order]
-        runs = _starts(part, owner)
-        first = _starts(part[runs])
+    def rows(ids: pa.Array, keys: pa.Array, owners: list[int], found: list[tuple]) -> pa.RecordBatch:
+        """One row per part: for each stretch of neighbouring passages its document, start and length, and all names."""
+        starts, names, codes = (np.concatenate(f) for f in zip(*found))
+        owner = np.repeat(np.array(owners), [len(f[0]) for f in found])
+        runs = _starts(starts - np.arange(len(starts)), codes, owner)
+        counts = np.diff(np.append(runs, len(names)))
+        order, part = _by_part(codes[runs], parts)
+        runs, counts = runs[order], counts[order]
+        first = _starts(part)
         lists = pa.array(np.append(first, len(runs)).astype(np.int32))
         who = pa.array(owner[runs])
-        counts = np.diff(np.append(runs, len(names))).astype(np.int32)
-        # the part tells enough of a name to leave out its lowest byte
-        short = names[order].view(np.uint8).reshape(-1, 8)[:, 1:]
+        # a byte of the dealing code, sent once for each stretch, stands in for the names' lowest one
+        short = names[ranges(runs, counts)].view(np.uint8).reshape(-1, 8)[:, 1:]
+        columns = (ids.take(who), keys.take(who), pa.array(starts[runs].astype(np.int32)), pa.array(counts.astype(np.int32)))
+        ends = np.cumsum(counts)
         return pa.RecordBatch.from_arrays(
             [
-                pa.array(part[runs[first]].astype(np.int32)),
-                *(pa.ListArray.from_arrays(lists, c) for c in (ids.take(who), keys.take(who), pa.array(counts))),
-                _binaries(short, runs[first], 7),
+                pa.array(part[first].astype(np.int32)), *(pa.ListArray.from_arrays(lists, c) for c in columns),
+                _binaries((codes[runs] >> np.uint32(24)).astype(np.uint8), first, 1), _binaries(short, (ends - counts)[first], 7),
             ],
-            ["part", "ids", "keys", "counts", "names"],
+            ["part", "ids", "keys", "starts", "counts", "marks", "names"],
         )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -202,12 +223,11 @@ def _ask_passages(table: np.ndarray, parts: int, turn: int):
             ids, keys = batch.column(0).cast(pa.int64()), batch.column(1)
             owners, found, held = [], [], 0
             for i, text in enumerate(batch.column(2)):
-                _, names = _candidates(_bytes(text), table, parts)
-                names = names[names % np.uint64(ROUNDS) == turn]
-                if len(names):
+                made = _candidates(_bytes(text), table, parts, turn)
+                if len(made[0]):
                     owners.append(i)
-                    found.append(names)
-                    held += len(names)
+                    found.append(made)
+                    held += len(made[0])
                 if held > HELD_NAMES:
                     yield rows(ids, keys, owners, found)
                     owners, found, held = [], [], 0
@@ -218,52 +238,59 @@ def _ask_passages(table: np.ndarray, parts: int, turn: int):
 
 
 def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each document and part, which of its passages a document with a smaller id has too."""
-    last = np.iinfo(np.int64).max
-    for part, rows in _grouped(batches):
-        ids = np.array([last if i is None else i for r in rows for i in r[0]], np.int64)
-        keys = np.array([k for r in rows for k in r[1]], np.int64)
-        counts = np.array([c for r in rows for c in r[2]], np.int64)
-        names = np.zeros((int(counts.sum()), 8), np.uint8)
-        names[:, 1:] = np.frombuffer(b"".join(r[3] for r in rows), np.uint8).reshape(-1, 7)
-        names, owner = names.reshape(-1).view(np.uint64), np.repeat(ids, counts)
+    """The stretches of passages that a document with a smaller id has too: the document's key, their start and number."""
+
+    def answer(rows: list[tuple]) -> pa.RecordBatch:
+        ids, keys, starts, counts, marks, short = (np.concatenate(c) for c in zip(*rows))
+        names = np.empty((len(short) // 7, 8), np.uint8)
+        names[:, 1:] = short.reshape(-1, 7)
+        names[:, 0] = np.repeat(marks, counts)
+        names, run = names.reshape(-1).view(np.uint64), np.repeat(np.arange(len(counts)), counts)
+        owner = ids[run]
         order = np.argsort(names)
-        run = _starts(names[order])
-        least = np.minimum.reduceat(owner[order], run)
-        taken = np.zeros(len(names), bool)
-        taken[order] = owner[order] > np.repeat(least, np.diff(np.append(run, len(names))))
-        ends = np.cumsum(counts)
-        hit = [i for i, (b, c) in enumerate(zip(ends, counts)) if taken[b - c : b].any()]
-        bits = [np.packbits(taken[ends[i] - counts[i] : ends[i]]).tobytes() for i in hit]
-        yield pa.RecordBatch.from_arrays([pa.array(keys[hit]), pa.array([part] * len(hit), pa.int32()), pa.array(bits, pa.binary())], ["hit_key", "part", "bits"])
+        same = _starts(names[order])
+        least = np.minimum.reduceat(owner[order], same)
+        taken = np.zeros(len(names) + 1, bool)
+        taken[order] = owner[order] > np.repeat(least, np.diff(np.append(same, len(names))))
+        # stretches end where a passage stays or their run ends
+        edge = np.append(True, run[1:] != run[:-1])
+        first = np.flatnonzero(taken[:-1] & (edge | ~np.append(False, taken[:-2])))
+        last = np.flatnonzero(taken[:-1] & (np.append(edge[1:], True) | ~taken[1:]))
+        start = starts[run[first]] + first - (np.cumsum(counts) - counts)[run[first]]
+        return pa.RecordBatch.from_arrays([pa.array(keys[run[first]]), pa.array(start.astype(np.int32)), pa.array((last - first + 1).astype(np.int32))], ["hit_key", "start", "n"])
+
+    part, rows = None, []
+    for batch in batches:
+        for i in range(batch.num_rows):
+            own = batch.column(0)[i].as_py()
+            if own != part and rows:
+                yield answer(rows)
+                rows = []
+            part = own
+            ids, keys, starts, counts = (batch.column(k)[i].values for k in range(1, 5))
+            ids = ids.fill_null(np.iinfo(np.int64).max)
+            rows.append((*(c.to_numpy() for c in (ids, keys, starts, counts)), *(np.frombuffer(batch.column(k)[i].as_buffer(), np.uint8) for k in (5, 6))))
+    if rows:
+        yield answer(rows)
 
 
-def _cut(table: np.ndarray, parts: int):
-    def one(text: pa.Scalar, answers: list[dict] | None) -> tuple:
+def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def one(text: pa.Scalar, hits: pa.Scalar) -> tuple:
         data = _bytes(text)
-        covered = np.zeros(len(data) + 1, np.int64)
-        if answers:
-            starts, names = _candidates(data, table, parts)
-            order, part = _by_part(names, parts)
-            wanted = np.array([a["part"] for a in answers]).astype(part.dtype)
-            for answer, low, high in zip(answers, np.searchsorted(part, wanted), np.searchsorted(part, wanted, "right")):
-                own = order[low:high]
-                taken = np.unpackbits(np.frombuffer(answer["bits"], np.uint8), count=len(own)).astype(bool)
-                covered[starts[own[taken]]] = 1
-            # a byte goes if a taken passage starts at most 49 bytes before it
-            total = np.cumsum(covered)
-            covered[:] = total - np.concatenate([np.zeros(min(PASSAGE, len(total)), np.int64), total[:-PASSAGE]])
-        gone = covered[:-1] > 0
+        depth = np.zeros(len(data) + 1, np.int64)
+        if hits.is_valid:
+            start, n = (hits.values.field(k).to_numpy().astype(np.int64) for k in (0, 1))
+            # a passage covers 49 bytes after its start too
+            np.add.at(depth, start, 1)
+            np.add.at(depth, start + n + PASSAGE - 1, -1)
+        gone = np.cumsum(depth)[:-1] > 0
         spans = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
         return len(data), int(gone.sum()), spans, hashlib.sha256(data[~gone].tobytes()).hexdigest()
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = list(zip(*(one(t, a) for t, a in zip(batch.column(1), batch.column(2).to_pylist())))) or [[], [], [], []]
-            types = (pa.int64(), pa.int64(), pa.int64(), pa.string())
-            yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(made, types))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
-
-    return run
+    for batch in batches:
+        made = list(zip(*map(one, batch.column(1), batch.column(2)))) or [[], [], [], []]
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.string())
+        yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, t) for c, t in zip(made, types))], ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -276,7 +303,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     rows = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("key"), "text")
     size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # a multiple of the rounds, so that a name tells its round without its part
+    # a multiple of the rounds, so that a code tells its round without its part
     parts, bits = ROUNDS * (size // (ROUNDS * PART_BYTES) + 1), min(MOST_TABLE_BITS, max(16, (size // 8).bit_length()))
 
     samples = rows.select("text").mapInArrow(_ask_samples(parts), "part int, names binary").repartition(parts, "part").sortWithinPartitions("part")
@@ -287,9 +314,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
 
     taken = []
     for turn in range(ROUNDS):
-        asked = rows.mapInArrow(_ask_passages(table, parts, turn), "part int, ids array<long>, keys array<long>, counts array<int>, names binary")
-        answers = asked.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(_answer, "hit_key long, part int, bits binary")
-        taken.append(saved(answers.dropDuplicates(["hit_key", "part"]), "taken-passages"))
-    hits = reduce(DataFrame.unionAll, taken).groupBy("hit_key").agg(F.collect_list(F.struct("part", "bits")).alias("answers"))
-    joined = rows.join(hits.hint("merge"), rows["key"] == hits["hit_key"], "left").select("doc_id", "text", "answers")
-    return joined.mapInArrow(_cut(table, parts), "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+        asked = rows.mapInArrow(_ask_passages(table, parts, turn), _ASKED)
+        answers = asked.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(_answer, "hit_key long, start int, n int")
+        taken.append(saved(answers, "taken-passages"))
+    hits = reduce(DataFrame.unionAll, taken).groupBy("hit_key").agg(F.collect_list(F.struct("start", "n")).alias("hits"))
+    joined = rows.join(hits.hint("merge"), rows["key"] == hits["hit_key"], "left").select("doc_id", "text", "hits")
+    return joined.mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

@@ -89,6 +89,24 @@ def test_near_copies(docs, rows):
     same([(r.doc_id, r.n_shingles, r.component_id) for r in out], expected)
 
 
+def test_answers_do_not_grow_with_the_parts(docs, monkeypatch):
+    answers, results, plain = [], [], passages.saved
+
+    def counted(df, label):
+        table = plain(df, label)
+        if label == "taken-passages":
+            answers[-1] += table.count()
+        return table
+
+    monkeypatch.setattr(passages, "saved", counted)
+    for part_bytes in (1 << 23, 2_000):
+        monkeypatch.setattr(passages, "PART_BYTES", part_bytes)
+        answers.append(0)
+        results.append(sorted(map(tuple, passages.repeated_passages(docs).collect()), key=str))
+    assert results[0] == results[1]
+    assert 0 < answers[0] and answers[1] <= 1.3 * answers[0]
+
+
 def test_repeated_passages(docs, rows):
     last = 1 << 62
     first: dict[bytes, int] = {}
