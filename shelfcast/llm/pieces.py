@@ -29,6 +29,8 @@ SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: Symbols that tell how long the pieces at a place can be.
+FIRST_SYMBOLS = 4
 #: Encodings of so many units (words with the spaces before them) are remembered at a time.
 REMEMBERED_UNITS = 300_000
 
@@ -75,6 +77,23 @@ class Rewriter:
         return "".join(out) + text[at:]
 
 
+class _Sizes(dict):
+    """By the first symbols of a text, how long pieces at its start can be, the longest first."""
+
+    def __init__(self, pieces: dict[str, int]):
+        self.pieces, self.longer = pieces, {}
+        for p in pieces:
+            if len(p) > FIRST_SYMBOLS:
+                self.longer.setdefault(p[:FIRST_SYMBOLS], set()).add(len(p))
+
+    def __missing__(self, start: str) -> tuple[int, ...]:
+        short = {k for k in range(2, len(start) + 1) if start[:k] in self.pieces}
+        found = tuple(sorted(self.longer.get(start, set()) | short | {1}, reverse=True))
+        if len(self) < REMEMBERED_UNITS:
+            self[start] = found
+        return found
+
+
 @dataclass
 class Transducer:
     """The compiled model."""
@@ -95,9 +114,7 @@ class Transducer:
     n_pairs: int = 0
 
     def __post_init__(self) -> None:
-        self.reach: dict[str, int] = {}  # by first two symbols, the longest piece
-        for p in self.pieces:
-            self.reach[p[:2]] = max(len(p), self.reach.get(p[:2], 1))
+        self.sizes = _Sizes(self.pieces)
 
     def normalise(self, text: str) -> str:
         """Spaces become visible symbols; by model, characters are rewritten, runs of spaces shrink and one is put in front."""
@@ -164,17 +181,22 @@ class Transducer:
             self.pairs.clear()
             self.grown.clear()
             self.n_pairs = 0
-        pieces, reach, n = self.pieces, self.reach, len(symbols)
+        pieces, sizes, pairs, n = self.pieces, self.sizes, self.pairs, len(symbols)
         at, most, path, dead = 0, self.longest, [""], set()
         while at < n:
             before = path[-1]
-            weights = self.pairs.setdefault(before, {})
-            for end in range(min(n, at + min(most, reach.get(symbols[at : at + 2], 1))), at, -1):
-                piece = symbols[at:end]
-                if piece not in pieces and end > at + 1:
+            weights = pairs.get(before)
+            if weights is None:
+                weights = pairs[before] = {}
+            for size in sizes[symbols[at : at + FIRST_SYMBOLS]]:
+                end = at + size
+                if size > most or end > n:
                     continue
+                piece = symbols[at:end]
                 passes = weights.get(piece)
                 if passes is None:
+                    if size > FIRST_SYMBOLS and piece not in pieces:
+                        continue
                     passes = weights[piece] = self._side_by_side(before, piece) if before else self.growth(piece)[0]
                     self.n_pairs += 1
                 if passes and end not in dead:
@@ -263,15 +285,21 @@ def _compiled(path: str) -> Transducer:
 
 
 class _Units(dict):
-    """Encodings of words with the spaces before them."""
+    """Encodings of words with the spaces before them. When full, those not met since the last time go."""
 
     def __init__(self, transducer: Transducer):
-        self.transducer = transducer
+        self.transducer, self.before = transducer, {}
 
     def __missing__(self, unit: str) -> list[int]:
-        self[unit] = ids = self.transducer.encode(unit)
+        ids = self.before.get(unit)
+        self[unit] = ids = self.transducer.encode(unit) if ids is None else ids
         return ids
 
+    def make_room(self) -> None:
+        if len(self) > REMEMBERED_UNITS // 2:
+            self.before = dict(self)
+            self.clear()
+
 
 def _encode(path: str):
     transducer = _compiled(path)
@@ -285,8 +313,7 @@ def _encode(path: str):
         return list(chain.from_iterable([known[u] for u in UNITS.findall(symbols)]))
 
     def work(texts: list[str | None]) -> list:
-        if len(known) > REMEMBERED_UNITS:
-            known.clear()
+        known.make_room()
         encoded = [encode(t or "") for t in texts]
         sizes = [len(ids) for ids in encoded]
         flat = np.fromiter(chain.from_iterable(encoded), np.int32, sum(sizes))
