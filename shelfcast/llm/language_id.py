@@ -28,7 +28,7 @@ GRAM_BUCKETS = 1 << GRAM_BITS
 SCRIPT_SHARE = 0.02
 #: Runs of letters; long runs, as in scripts without spaces, are read in pieces.
 LETTERS = re.compile(r"[^\W\d_]{1,24}")
-#: Texts with a longer word between spaces are cut into runs of letters instead.
+#: A longer word between spaces is cut into runs of letters.
 LONGEST_WORD = 48
 #: Scores of so many words are remembered at a time.
 REMEMBERED_WORDS = 400_000
@@ -50,12 +50,14 @@ SCRIPT_OF_START = [SCRIPTS.index(name) for _, name in SCRIPT_STARTS]
 def split_words(text: str | None) -> list[str]:
     """The words of a text in lower case; some may hold no letter."""
     words = (text or "").lower().split()
-    return LETTERS.findall(" ".join(words)) if words and max(map(len, words)) > LONGEST_WORD else words
+    if words and max(map(len, words)) > LONGEST_WORD:
+        words = list(chain.from_iterable([w] if len(w) <= LONGEST_WORD else LETTERS.findall(w) for w in words))
+    return words
 
 
 def letters_only(words: list[str]) -> list[str]:
     """Each word without anything but its letters."""
-    return [w if w.isalpha() else "".join(LETTERS.findall(w)) for w in words]
+    return [w if w.isalpha() else "".join(filter(str.isalpha, w)) for w in words]
 
 
 def script(word: str) -> int:
@@ -105,8 +107,8 @@ def best_path(scores: np.ndarray, penalty: float = SWITCH_PENALTY) -> np.ndarray
     whole = int(scores.sum(0, dtype=np.float64).argmax())
     lead = np.zeros((scores.shape[1], len(scores) + 1))
     np.cumsum((scores - scores[:, [whole]]).T, axis=1, out=lead[:, 1:])
-    # a detour to another language pays only if that language gains more than the penalty somewhere
-    if (lead - np.minimum.accumulate(lead, axis=1)).max() <= penalty:
+    # a path through other languages has at most one span more than switches: each must gain over half the penalty
+    if 2 * (lead - np.minimum.accumulate(lead, axis=1)).max() <= penalty:
         return np.full(len(scores), whole)
     # few languages a step: plain numbers are faster than arrays here
     rows = scores.tolist()
@@ -208,7 +210,8 @@ def label_languages(docs: DataFrame, model: LanguageModel, keep: list[str]) -> D
 
     `lang_pred` is the language of most letters; `spans` gives the first and last word, counted from
     0, of each run in one language. A null text or one without a letter is `und` with score 0 and no
-    spans, as is every text when nothing was learnt. An empty table gives an empty result.
+    spans, as is every text when nothing was learnt. Of languages that score the same, the first by name is taken.
+    Repeated rows get equal answers. A kept column named like a result gives way to it. An empty table gives an empty result.
     """
     fields = "lang_pred string, score double, spans array<struct<first_word: int, last_word: int, lang: string>>"
     return map_text(docs, keep, fields, _label, model)

@@ -10,8 +10,10 @@ Public License" isn't also reported as the GPL.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -383,10 +385,16 @@ def detect(words: str, present: set[str]) -> list[tuple[int, int, Rule]]:
     """
     signatures, by_keyword = rules()
     left = tagged(words) if "spdx" in present else []
+    starts, reach = [], []  # sorted starts, and how far a detection from there or before goes
     for i in sorted({i for k in by_keyword.keys() & present for i in by_keyword[k]}):
         rule, signature = signatures[i]
+        if len(starts) < len(left):
+            left.sort(key=lambda d: d[:2])
+            starts, reach = [d[0] for d in left], list(accumulate((d[1] for d in left), max))
+        # matches of one rule don't overlap, so only earlier rules can cover one
         for m in signature.finditer(words):
-            if not any(a <= m.start() and m.end() <= b for a, b, _ in left):
+            before = bisect_right(starts, m.start())
+            if not before or reach[before - 1] < m.end():
                 left.append((m.start(), m.end(), rule))
     return sorted(left, key=lambda d: d[:2])
 
@@ -403,13 +411,14 @@ def _scan():
         if not wanted and keywords.isdisjoint(present):
             return len(found), 0, None, None, "", "", 0.0, []
         words = f" {' '.join(found)} "
-        base = [(words.count(" ", 0, m.start()), label) for p, label in wanted for m in p.finditer(words)]
+        spaces = list(accumulate(len(w) + 1 for w in found))  # where each word's space is
+        base = [(bisect_right(spaces, m.start()), label) for p, label in wanted for m in p.finditer(words)]
         hits = detect(words, present)
         starts = [at for at, _ in base]
         base_labels = sorted({label for _, label in base})
         labels = sorted({r.label for _, _, r in hits} | set(base_labels))
         score = 1.0 if base else max((r.confidence for _, _, r in hits), default=0.0)
-        places = [{"label": r.label, "first_word": words.count(" ", 0, a) - 1, "n_words": words.count(" ", a, b) + 1} for a, b, r in hits]
+        places = [{"label": r.label, "first_word": bisect_right(spaces, a), "n_words": words.count(" ", a, b) + 1} for a, b, r in hits]
         return len(found), len(base), min(starts, default=None), max(starts, default=None), ",".join(base_labels), ",".join(labels), score, places
 
     return lambda texts: list(zip(*map(one, texts)))
@@ -420,8 +429,8 @@ def scan_licenses(docs: DataFrame, keep: list[str]) -> DataFrame:
 
     n_words counts the words; n_base, first_word and last_word count and place the base phrases (null
     without one). base_labels and labels are sorted and joined by commas; detections give each label's
-    words. score is the confidence of the surest detection, 0 without one. Null texts count as empty;
-    an empty table gives an empty result.
+    words. score is the confidence of the surest detection, 0 without one. Null texts count as empty.
+    Repeated rows get equal answers. A kept column named like a result gives way to it. An empty table gives an empty result.
     """
     fields = (
         "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double, "

@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import time
 import re
 
 import numpy as np
@@ -233,6 +234,28 @@ def test_license_notices(notice, labels):
     assert list(licenses._scan()([notice])[5]) == [labels]
 
 
+def test_a_long_text_of_notices():
+    notice = "cc by nc, under the MIT license, Apache License Version 2.0. "
+    start = time.monotonic()
+    one, many = (list(zip(*licenses._scan()([notice * n])))[0] for n in (1, 8_000))
+    # time that grew with the square of the notices would take several minutes here
+    assert time.monotonic() - start < 60
+    assert many[1] == 8_000 * one[1] and many[3] == 7_999 * one[0] + one[3] and many[5] == one[5]
+    first = {d["first_word"] for d in one[7]}
+    assert len(many[7]) == 8_000 * len(one[7]) and {d["first_word"] % one[0] for d in many[7]} == first
+
+
+def test_path_between_two_languages_that_lead_by_less_than_a_switch():
+    # 20 words each of the first two languages, while the third is close all the time
+    scores = np.repeat([[0, -1.4, -0.4], [-1.4, 0, -0.4]], 20, axis=0)
+    assert language_id.best_path(scores, 8.0).tolist() == [0] * 20 + [1] * 20
+
+
+def test_long_words_leave_others_alone():
+    assert language_id.split_words("don't stop-it 42 now " + "x" * 60) == ["don't", "stop-it", "42", "now", "x" * 24, "x" * 24, "x" * 12]
+    assert language_id.letters_only(["½²", "Ⅷ", "a½b", "don't"]) == ["", "", "ab", "dont"]
+
+
 def test_best_path_is_the_best_of_all_paths():
     rng = np.random.default_rng(1)
     for languages in (1, 2, 3):
