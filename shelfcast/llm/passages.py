@@ -37,8 +37,8 @@ SHORT = 16
 PART_BYTES = 1 << 23
 #: Bits of the table of repeated samples, by text size and at most. A full table costs time, not results.
 MOST_TABLE_BITS, PLACES = 28, 4
-#: Passages are named and sorted in so many rounds, each over all texts, so that a round's names take little disk.
-ROUNDS = 4
+#: Passages are named and sorted in so many rounds (a power of two), each over all texts, so that a round's names take little disk.
+ROUNDS = 2
 #: Texts whose sampled names travel together, and names of passages that do.
 SLICE, HELD_NAMES = 256, 1 << 19
 
@@ -85,14 +85,32 @@ def _sampled(n: int) -> np.ndarray:
 
 
 def _places(short: np.ndarray, part: np.ndarray | int, words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The word of the table that a sampled name has, and its bits there, from its upper four bytes and its part."""
+    """The word of the table that a sampled name has, and a code for its bits there, from its upper four bytes and its part."""
     name = (short.astype(np.uint64) << np.uint64(32) | np.asarray(part, np.uint64)) * np.uint64(0xC2B2AE3D27D4EB4F)
     name ^= name >> np.uint64(29)
     name *= np.uint64(0x9E3779B97F4A7C15)
-    marks = np.zeros(len(name), np.uint64)
+    return (name >> np.uint64(65 - words.bit_length())).astype(np.int64), name >> np.uint64(12)
+
+
+def _enter(table: np.ndarray, short: np.ndarray, part: int) -> None:
+    word, code = _places(short, part, len(table))
     for i in range(PLACES):
-        marks |= np.uint64(1) << (name >> np.uint64(12 + 6 * i) & np.uint64(63))
-    return (name >> np.uint64(65 - words.bit_length())).astype(np.int64), marks
+        np.bitwise_or.at(table, word, np.uint64(1) << (code >> np.uint64(6 * i) & np.uint64(63)))
+
+
+def _entered(table: np.ndarray, short: np.ndarray, part: np.ndarray) -> np.ndarray:
+    """Which of the names the table has; it may take a few others for one of its own."""
+    word, code = _places(short, part, len(table))
+    bits, left = table[word], np.arange(len(word))
+    for i in range(PLACES):  # most names drop out at the first place
+        there = (bits >> (code >> np.uint64(6 * i) & np.uint64(63)) & np.uint64(1)).astype(bool)
+        bits, code, left = bits[there], code[there], left[there]
+    return left
+
+
+def _part(codes: np.ndarray, parts: int) -> np.ndarray:
+    """The part that a code's lower four bytes deal it to."""
+    return codes.astype(np.uint32) % np.uint32(parts)
 
 
 def _bytes(text: pa.Scalar) -> np.ndarray:
@@ -109,7 +127,7 @@ def _starts(*columns: np.ndarray) -> np.ndarray:
 def _by_part(names: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
     """The order of the names by part, places rising within one, and the parts in that order."""
     # numbers of two bytes are sorted by radix
-    part = (names % np.uint64(parts)).astype(np.min_scalar_type(parts - 1))
+    part = _part(names, parts).astype(np.min_scalar_type(parts - 1))
     order = np.argsort(part, kind="stable")
     return order, part[order]
 
@@ -178,17 +196,18 @@ def _candidates(data: np.ndarray, table: np.ndarray, parts: int, turn: int) -> t
     sums, powers = _sums(data)
     at = _sampled(len(data))
     names = _names(sums, powers, at, SAMPLE)
-    word, own = _places(names >> np.uint64(32), names % np.uint64(parts), len(table))
-    at = at[table[word] & own == own]
+    at = at[_entered(table, names >> np.uint64(32), _part(names, parts))]
     if not len(at):
         return none
     marks = np.zeros(len(data) + 1, np.int32)
     marks[at + 1] = 1
     before = np.cumsum(marks)
-    last = len(data) - PASSAGE + 1
-    codes = _least((_all_names(sums, powers, SHORT) >> np.uint64(32)).astype(np.uint32), PASSAGE - SHORT + 1)
-    found = np.flatnonzero((before[PERIOD : PERIOD + last] > before[:last]) & (codes % np.uint32(ROUNDS) == turn))
-    return found, _names(sums, powers, found, PASSAGE), codes[found]
+    # passages start less than PERIOD places before a repeated sample
+    low, high = max(0, at[0] - PERIOD + 1), min(len(data) - PASSAGE, at[-1]) + 1
+    short = _all_names(sums[low : high + PASSAGE], powers[low:], SHORT) >> np.uint64(32)
+    codes = _least(short.astype(np.uint32), PASSAGE - SHORT + 1)
+    near = np.flatnonzero((before[PERIOD + low : PERIOD + high] > before[low:high]) & (codes & np.uint32(ROUNDS - 1) == turn))
+    return near + low, _names(sums, powers, near + low, PASSAGE), codes[near]
 
 
 _ASKED = "part int, ids array<long>, keys array<long>, starts array<int>, counts array<int>, marks binary, names binary"
@@ -310,7 +329,7 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     repeated = saved(samples.mapInArrow(_repeated, "part int, names binary"), "repeated-samples")
     table = np.zeros(1 << bits >> 6, np.uint64)
     for row in repeated.toLocalIterator():
-        np.bitwise_or.at(table, *_places(np.frombuffer(row["names"], np.uint32), row["part"], len(table)))
+        _enter(table, np.frombuffer(row["names"], np.uint32), row["part"])
 
     taken = []
     for turn in range(ROUNDS):
