@@ -31,6 +31,8 @@ UNIGRAM, BPE = 1, 2
 UNITS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 #: Symbols that tell how long the pieces at a place can be.
 FIRST_SYMBOLS = 4
+#: Starts of so many kinds are remembered at a time; workers keep them from one task to the next.
+REMEMBERED_STARTS = 1 << 16
 #: Encodings of so many units (words with the spaces before them) are remembered at a time.
 REMEMBERED_UNITS = 300_000
 
@@ -81,7 +83,7 @@ class _Sizes(dict):
     """By the first symbols of a text, how long pieces at its start can be, the longest first."""
 
     def __init__(self, pieces: dict[str, int]):
-        self.pieces, self.longer = pieces, {}
+        self.pieces, self.longer, self.shared = pieces, {}, {}
         for p in pieces:
             if len(p) > FIRST_SYMBOLS:
                 self.longer.setdefault(p[:FIRST_SYMBOLS], set()).add(len(p))
@@ -89,8 +91,9 @@ class _Sizes(dict):
     def __missing__(self, start: str) -> tuple[int, ...]:
         short = {k for k in range(2, len(start) + 1) if start[:k] in self.pieces}
         found = tuple(sorted(self.longer.get(start, set()) | short | {1}, reverse=True))
-        if len(self) < REMEMBERED_UNITS:
-            self[start] = found
+        if len(self) >= REMEMBERED_STARTS:
+            self.clear()
+        self[start] = found = self.shared.setdefault(found, found)
         return found
 
 
