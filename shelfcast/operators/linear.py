@@ -254,6 +254,8 @@ def solve_lasso(
             break
         if _lasso_gap(cxx, cxy, yy, w, alpha) <= gap_tol * max(_lasso_primal(cxx, cxy, yy, w, alpha), 1e-300):
             break
+    else:
+        raise ArithmeticError(f"the lasso with penalty {alpha} still changes after {max_sweeps} sweeps")
     return Fit(float(my - mx @ w), w)
 
 
