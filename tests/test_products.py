@@ -46,3 +46,37 @@ def test_a_thousand_stores(spark):
     fit = products.fit_products(rows, terms, 0.1, [5], tolerance=1e-6)[0]
     found = products.predict_products(rows, terms, fit, ["y"]).toPandas()
     assert np.sqrt(np.mean((found["pred_log"] - found["y"]) ** 2)) < 0.2
+
+
+def test_passes_do_not_grow_with_the_fits(spark):
+    rows = sales(spark, 60, 24)
+    terms = products.Terms(design_ops.fit_design(rows, ["a", "b"], ["dept_id", "store_id"]), False)
+    sc = spark.sparkContext
+    sc.setJobGroup("fits", "fits of five folds")
+    try:
+        fits = products.fit_products(rows, terms, 0.1, [0, 1, 2, 3, 4])
+        jobs = sc.statusTracker().getJobIdsForGroup("fits")
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    assert len(fits) == 5 and len(jobs) < 20
+
+
+@pytest.mark.parametrize("interaction_only", [True, False])
+def test_errors_of_every_penalty_and_fold(spark, interaction_only):
+    rows = sales(spark, 5, 60)
+    d = design_ops.fit_design(rows.where("store_id != 'S0003'"), ["a", "b"], ["dept_id", "store_id"])
+    # one store is not in the design, another has no name in some rows
+    rows = rows.selectExpr("* except (store_id)", "CASE WHEN store_id = 'S0002' AND a > 1 THEN NULL ELSE store_id END AS store_id")
+    dense = linear.block_grams(d.project(rows, ["block", "y"]), len(d.names()), design_ops.poly_pairs(len(d.names()), interaction_only))
+    found = products.validated(rows, products.Terms(d, interaction_only), [0.1, 10.0], [0, 3, 5])
+    for alpha, errors in zip([0.1, 10.0], found):
+        want = [linear.rmse(dense[u + 1], linear.solve_ridge(linear.prefix(dense, u), alpha)) for u in (0, 3)]
+        assert errors == pytest.approx([*want, np.nan], rel=1e-9, nan_ok=True)
+
+
+def test_two_categories_of_many_levels(spark, monkeypatch):
+    rows = sales(spark, 5, 60)
+    terms = products.Terms(design_ops.fit_design(rows, ["a", "b"], ["dept_id", "store_id"]), True)
+    direct = products.validated(rows, terms, [0.5], [2, 4])
+    monkeypatch.setattr(products.elimination, "MOST_SHARED", 3)
+    np.testing.assert_allclose(products.validated(rows, terms, [0.5], [2, 4]), direct, rtol=1e-6)
