@@ -50,3 +50,26 @@ def test_a_lasso_that_does_not_settle_is_an_error():
     z = np.random.default_rng(0).normal(size=(50, 6))
     with pytest.raises(ArithmeticError):
         linear.solve_lasso(z.T @ z, 1e-6, max_sweeps=1)
+
+
+def test_indicators_left_out_of_the_matrices_get_the_same_weights(spark):
+    rng = np.random.default_rng(3)
+    names = ["a", "b", "c", "d", "e"]
+    stores = rng.integers(-1, 5, 400)
+    x = rng.normal(size=(400, 2))
+    y = x @ [1.0, -0.5] + 0.7 * stores + 0.1 * rng.normal(size=400)
+    one = (stores[:, None] == np.arange(1, 5)).astype(float)
+    rows = [(int(i % 3), float(v), None if k < 0 else names[k], *map(float, r)) for i, (v, k, r) in enumerate(zip(y, stores, np.column_stack([x[:, 0], one, x[:, 1]])))]
+    dense = spark.createDataFrame(rows, "block int, y double, store string, " + ", ".join(f"x{k} double" for k in range(6)))
+    narrow = dense.selectExpr("block", "y", "store", "x0", "x5 AS x1")
+    maps = [svr.KernelMap("rbf", 0.5, 6, size=16), svr.KernelMap("poly", 0.5, 6, 2, 1.0, size=16)]
+    combos = [svr.Combo(m, c, 0.1, 1, 2) for m in (0, 1) for c in (0.1, 10.0)]
+    levels = svr.Levels("store", names[1:], 1)
+    want, want_scores = svr.irls(dense, 6, maps, combos)
+    found, scores = svr.irls(narrow, 2, maps, combos, levels)
+    for f, w in zip(found, want):
+        np.testing.assert_allclose(f.weights(), w.weights(), rtol=1e-5, atol=1e-6)
+    np.testing.assert_allclose(scores, want_scores, rtol=1e-5)
+    guess = narrow.selectExpr("y", "store", "x0", "x1").mapInArrow(svr.predict_kernel(["y"], 2, maps[1], found[2], levels), "y double, pred_log double").toPandas()
+    full = maps[1].features(np.column_stack([x[:, 0], one, x[:, 1]])) @ want[2].coef + want[2].intercept
+    np.testing.assert_allclose(guess.sort_values("y")["pred_log"], full[np.argsort(y)], rtol=1e-5, atol=1e-5)
