@@ -49,3 +49,13 @@ def test_odd_tables_prices_and_panel(spark, odd):
     assert_same(jobs.ingest_prices(spark, odd), duck(odd, item_prices_sql()), ["store_id", "item_id", "week_start"])
     assert_same(jobs.build_weekly_panel(spark, odd), duck(odd, panel_sql()), ["dept_id", "store_id", "week_start"])
     assert_same(jobs.price_profile(spark, odd), duck(odd, PRICE_PROFILE_SQL), ["rows"])
+
+
+def test_weeks_of_an_item_are_brought_together_once(spark, sf0001):
+    from shelfcast.operators import pricing
+    from shelfcast.plans.inputs import Inputs
+
+    inp = Inputs(spark, sf0001)
+    for found in (pricing.item_prices(inp.prices, inp.calendar), pricing.price_quality(inp.prices)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning(store_id") == 1
