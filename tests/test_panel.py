@@ -59,3 +59,18 @@ def test_weeks_of_an_item_are_brought_together_once(spark, sf0001):
     for found in (pricing.item_prices(inp.prices, inp.calendar), pricing.price_quality(inp.prices)):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert plan.count("Exchange hashpartitioning(store_id") == 1
+
+
+def test_wide_rows_are_unpivoted_in_small_ranges_of_stores(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from shelfcast.sources import tables
+
+    monkeypatch.setattr(tables, "LONG_ROWS", 100)
+    rows = [(f"i{i:03d}", f"s{s}", 1, 2) for i in range(200) for s in range(5)]
+    wide = spark.createDataFrame(rows, "item_id string, store_id string, d_1 int, d_2 int").coalesce(1)
+    found = tables.spread_by_store(wide)
+    assert sorted(map(tuple, found.collect())) == sorted(rows)
+    task = found.groupBy(F.spark_partition_id().alias("task")).agg(F.count("*").alias("n"), F.count_distinct("store_id").alias("stores")).collect()
+    # 2,000 long rows in tasks of about 100, each with one store or two neighbours
+    assert len(task) >= 15 and max(t["n"] for t in task) <= 150 and max(t["stores"] for t in task) <= 2
