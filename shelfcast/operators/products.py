@@ -86,6 +86,14 @@ class Terms:
         return (value * fit.weights()[at]).sum(1)
 
 
+class Inputs(Terms):
+    """The inputs of a design alone, for fits without products."""
+
+    def predict(self, fit: Fit, x: np.ndarray, codes: np.ndarray) -> np.ndarray:
+        # a row without an indicator has code -1, and takes the 0 at the end
+        return fit.intercept + x @ fit.coef[: self.numbers] + np.append(fit.coef, 0.0)[codes].sum(1)
+
+
 def chunks(key: int, vector: np.ndarray) -> pa.RecordBatch:
     """A vector as records of bounded size (key, first position, bytes)."""
     starts = list(range(0, len(vector), CHUNK))
