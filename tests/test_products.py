@@ -80,3 +80,12 @@ def test_two_categories_of_many_levels(spark, monkeypatch):
     direct = products.validated(rows, terms, [0.5], [2, 4])
     monkeypatch.setattr(products.elimination, "MOST_SHARED", 3)
     np.testing.assert_allclose(products.validated(rows, terms, [0.5], [2, 4]), direct, rtol=1e-6)
+
+
+@pytest.mark.parametrize("interaction_only", [True, False])
+def test_every_term_has_its_name(spark, interaction_only):
+    d = design_ops.Design(["a", "b"], [0.0, 0.0], [1.0, 1.0], {"store_id": ["x", "y", "z"]})
+    names = design_ops.poly_names(d.names(), interaction_only)
+    fit = linear.Fit(9.0, np.arange(len(names), dtype=float))
+    got = products.named_terms(spark, products.Terms(d, interaction_only), fit).collect()
+    assert sorted(map(tuple, got)) == sorted([("(intercept)", 9.0), *zip(names, fit.coef.tolist())])
